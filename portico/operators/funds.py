@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portico.functions.numbers import zero_if_missing
-from portico.operators.cleaning import distinct_rows
+from portico.operators.cleaning import distinct_rows, fill_numeric_zero, flatten_structs
 from portico.operators.ranking import dense_rank_table
 
 # Trailing-return periods of the growth structs, shortest first.
@@ -27,8 +27,17 @@ DESCENDING_CRITERIA = ["aaa_share", "asset_value", "sharpe", "alpha", "mean"]
 ASCENDING_CRITERIA = ["expense_ratio", "beta", "std_dev"]
 
 
-def _field(struct: Column, name: str) -> Column:
-    return zero_if_missing(struct.getField(name))
+def growth_from_columns(f: list[Column], c: list[Column], aligned: bool = False) -> Column:
+    """Growth penalty from five fund and five category returns (1y..10y)."""
+    f = [zero_if_missing(x) for x in f]
+    c = [zero_if_missing(x) for x in c]
+    if aligned:
+        pairs = list(zip(f, c))
+    else:
+        pairs = [(f[0], f[4]), (f[1], c[0]), (f[2], c[1]), (f[3], c[2]), (f[4], c[3])]
+    wins = sum(F.when(a > b, 1).otherwise(0) for a, b in pairs)
+    trend = sum(F.signum(f[i] - f[i + 1]).cast("int") for i in range(4))
+    return (F.lit(10) - wins - trend).cast("int")
 
 
 def growth_score(fund: Column | str, category: Column | str, aligned: bool = False) -> Column:
@@ -42,15 +51,8 @@ def growth_score(fund: Column | str, category: Column | str, aligned: bool = Fal
     """
     fund = F.col(fund) if isinstance(fund, str) else fund
     category = F.col(category) if isinstance(category, str) else category
-    f = [_field(fund, p) for p in PERIODS]
-    c = [_field(category, p) for p in PERIODS]
-    if aligned:
-        pairs = list(zip(f, c))
-    else:
-        pairs = [(f[0], f[4]), (f[1], c[0]), (f[2], c[1]), (f[3], c[2]), (f[4], c[3])]
-    wins = sum(F.when(a > b, 1).otherwise(0) for a, b in pairs)
-    trend = sum(F.signum(f[i] - f[i + 1]).cast("int") for i in range(4))
-    return (F.lit(10) - wins - trend).cast("int")
+    return growth_from_columns([fund.getField(p) for p in PERIODS],
+                               [category.getField(p) for p in PERIODS], aligned)
 
 
 def risk_points(risk: Column | str, points: dict[str, int] | None = None,
@@ -82,41 +84,47 @@ def credit_share(credit_rating: Column | str, grade: str) -> Column:
     return zero_if_missing(F.try_element_at(m, F.lit(grade)))
 
 
-def score_inputs(records: DataFrame) -> DataFrame:
-    """Distinct fund rows with the base score and the eight ranked measures."""
-    rows = distinct_rows(records)
-    return rows.select(
-        "as_of", "name", "link", "rating",
-        (growth_score("fund_growth", "cat_growth") + risk_points("risk")).alias("base_score"),
-        credit_share("credit_rating", "AAA").alias("aaa_share"),
-        zero_if_missing("asset_value").alias("asset_value"),
-        zero_if_missing("expense_ratio").alias("expense_ratio"),
-        *[_field(F.col("fund_risk"), m).alias(m)
-          for m in ("sharpe", "alpha", "mean", "beta", "std_dev")],
-    )
+# Credit grades that become flat columns of a fund row.
+CREDIT_KEYS = ["AAA", "AA"]
 
 
-def fund_ranking(records: DataFrame, by: Sequence[str] = ("as_of",)) -> DataFrame:
-    """Composite rank per snapshot day: ``(as_of, name, link, rating, total_rank)``.
+def flat_records(records: DataFrame, distinct: bool = True) -> DataFrame:
+    """Fund rows with nested fields as ``parent_child`` columns and missing
+    numbers as 0 (exact repeats dropped first when ``distinct``)."""
+    rows = distinct_rows(records) if distinct else records
+    return fill_numeric_zero(flatten_structs(rows, map_keys={"credit_rating": CREDIT_KEYS}))
+
+
+def rank_flat(flat: DataFrame, by: Sequence[str] = ("as_of",),
+              keep: Sequence[str] = ("name", "link", "rating")) -> DataFrame:
+    """Add ``total_rank`` to flattened, zero-filled fund rows (one output row per
+    input row); ``keep`` columns are carried through.
 
     total_rank = growth score + risk points + descending dense ranks of AAA
     share, assets, Sharpe, alpha and mean + ascending dense ranks of expense
-    ratio, beta and standard deviation, all within the day. Exact repeated rows
-    count once.
+    ratio, beta and standard deviation, all within ``by`` (the day).
 
     All eight criteria are ranked together in one long table of distinct
-    (day, criterion, value) entries (descending criteria are negated), using
+    (day, criterion, value) entries (descending criteria negated), with
     range-bucketed ranks so a large day spreads over many tasks. Rows are then
     exploded to one entry per criterion, joined once to their ranks and summed.
-    Identical projected rows are counted first and restored afterwards, so
-    every distinct input row keeps its own output row.
+    Identical rows are counted first and restored afterwards.
     """
-    by = list(by)
+    by, keep = list(by), [c for c in keep if c not in by]
+    measures = {
+        "aaa_share": "credit_rating_AAA", "asset_value": "asset_value",
+        "expense_ratio": "expense_ratio", "sharpe": "fund_risk_sharpe",
+        "alpha": "fund_risk_alpha", "mean": "fund_risk_mean", "beta": "fund_risk_beta",
+        "std_dev": "fund_risk_std_dev"}
+    base = (growth_from_columns([F.col(f"fund_growth_{p}") for p in PERIODS],
+                                [F.col(f"cat_growth_{p}") for p in PERIODS])
+            + risk_points("risk"))
+    scored = flat.select(*by, *keep, base.alias("_base"),
+                         *[zero_if_missing(src).alias(f"_m_{n}") for n, src in measures.items()])
     criteria = DESCENDING_CRITERIA + ASCENDING_CRITERIA
-    scored = score_inputs(records)
     entries = F.explode(F.array(*[
         F.struct(F.lit(n).alias("criterion"),
-                 (-F.col(n) if n in DESCENDING_CRITERIA else F.col(n)).alias("value"))
+                 (-F.col(f"_m_{n}") if n in DESCENDING_CRITERIA else F.col(f"_m_{n}")).alias("value"))
         for n in criteria])).alias("_e")
     long = scored.select(*by, entries).select(*by, "_e.criterion", "_e.value")
     ranks = dense_rank_table(long, "value", by + ["criterion"], rank_col="_rank")
@@ -125,7 +133,14 @@ def fund_ranking(records: DataFrame, by: Sequence[str] = ("as_of",)) -> DataFram
     summed = (keyed.join(ranks, on=by + ["criterion", "value"], how="inner")
               .groupBy(*counted.columns).agg(F.sum("_rank").alias("_rank_sum")))
     return summed.select(
-        *by, "name", "link", "rating",
-        (F.col("base_score") + F.col("_rank_sum")).cast("int").alias("total_rank"),
+        *by, *keep, (F.col("_base") + F.col("_rank_sum")).cast("int").alias("total_rank"),
         F.explode(F.array_repeat(F.lit(0), F.col("_copies").cast("int"))).alias("_copy"),
     ).drop("_copy")
+
+
+def fund_ranking(records: DataFrame, by: Sequence[str] = ("as_of",)) -> DataFrame:
+    """Composite rank per snapshot day: ``(as_of, name, link, rating, total_rank)``.
+
+    Exact repeated rows count once; missing or NaN numbers count as 0.
+    """
+    return rank_flat(flat_records(records), by)

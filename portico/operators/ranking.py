@@ -75,3 +75,53 @@ def global_dense_rank(df: DataFrame, value: str, descending: bool = False,
                       rank_col: str = "rank") -> DataFrame:
     """Dense rank over the whole table (no single-partition window)."""
     return with_dense_rank(df, value, (), descending, rank_col)
+
+
+def cumulative_counts(df: DataFrame, value: str, by: Sequence[str] = (),
+                      buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Per distinct non-null value: its row count ``n`` and ``cum``, the number
+    of rows at or below it within ``by`` (ascending). Bucketed like the ranks."""
+    by = list(by)
+    counts = (df.where(F.col(value).isNotNull()).groupBy(*by, value)
+              .agg(F.count(F.lit(1)).alias("n")))
+    fractions = [i / buckets for i in range(1, buckets)]
+    splits = counts.groupBy(*by).agg(F.percentile_approx(value, fractions, 10000).alias("_splits"))
+    if by:
+        joined = counts.alias("v").join(splits.alias("s"), _on(by, "v", "s"), "inner").select(
+            *[F.col(f"v.{c}").alias(c) for c in by], F.col(f"v.{value}").alias(value),
+            F.col("v.n").alias("n"), F.col("s._splits").alias("_splits"))
+    else:
+        joined = counts.crossJoin(F.broadcast(splits))
+    v = F.col(value)
+    bucketed = joined.select(*by, value, "n",
+                             F.size(F.filter("_splits", lambda s: s < v)).alias("_bucket"))
+    local = bucketed.withColumn("_local", F.sum("n").over(
+        Window.partitionBy(*by, "_bucket").orderBy(value)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    sizes = bucketed.groupBy(*by, "_bucket").agg(F.sum("n").alias("_n"))
+    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(
+        Window.partitionBy(*by).orderBy("_bucket")
+        .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    return local.alias("l").join(offsets.alias("o"), _on(by + ["_bucket"], "l", "o"), "inner").select(
+        *[F.col(f"l.{c}").alias(c) for c in by], F.col(f"l.{value}").alias(value),
+        F.col("l.n").alias("n"), (F.col("o._offset") + F.col("l._local")).alias("cum"))
+
+
+def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
+                    by: Sequence[str] = ()) -> DataFrame:
+    """Exact lower quantiles: for each p, the smallest value with at least
+    ceil(p*N) non-null values at or below it. One row per group with column
+    ``q`` holding the quantiles in ``probs`` order (nulls for an empty group)."""
+    by = list(by)
+    cum = cumulative_counts(df, value, by)
+    totals = cum.groupBy(*by).agg(F.sum("n").alias("_total"))
+    if by:
+        withn = cum.join(totals, on=by)
+    else:
+        withn = cum.crossJoin(totals)
+    # ceil(p * N) in decimal arithmetic, so 0.1 * 30 is exactly 3
+    aggs = [F.min(F.when(F.col("cum") >= F.ceil(F.lit(str(p)).cast("decimal(12,8)") * F.col("_total")),
+                         F.col(value)))
+            .alias(f"_q{i}") for i, p in enumerate(probs)]
+    return withn.groupBy(*by).agg(*aggs).select(
+        *by, F.array(*[F.col(f"_q{i}") for i in range(len(probs))]).alias("q"))

@@ -2,11 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from portico.functions.html import url_path_segment
+from portico.functions.numbers import zero_if_missing
 from portico.operators import funds as ops
-from portico.plans.sqlparts import trimmed, zero
+from portico.operators.cleaning import fill_numeric_zero, flatten_structs
+from portico.operators.extraction import RISK_FIELDS
+from portico.operators.messages import json_messages
+from portico.operators.profiling import correlation_long, negative_value_check
+from portico.operators.ranking import exact_quantiles, with_dense_rank
+from portico.operators.sampling import bernoulli_sample
+from portico.plans.sqlparts import is_nan, trimmed, zero
+from portico.session import scratch_path
+from portico.sources.files import (SNAPSHOT_COLUMN, read_dated_snapshots,
+                                   write_dated_snapshots)
 from portico.tables import read_table
 
 FUND_TABLE = "fund_records"
@@ -58,3 +69,223 @@ def fund_growth_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select(
         "as_of", "link", ops.growth_score("fund_growth", "cat_growth").alias("growth_score")
     ).distinct()
+
+
+def fund_asset_dense_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense rank of assets over the whole history, largest first, without a
+    single-partition window."""
+    rows = read_table(spark, data_dir, FUND_TABLE).select("as_of", "link", "asset_value").distinct()
+    return with_dense_rank(rows, "asset_value", descending=True, rank_col="asset_rank")
+
+
+# Global dense rank of assets, largest first.
+FUND_ASSET_DENSE_RANK_SQL = """
+WITH d AS (SELECT DISTINCT as_of, link, asset_value FROM fund_records)
+SELECT as_of, link, asset_value,
+  CASE WHEN asset_value IS NULL THEN NULL
+       ELSE CAST(dense_rank() OVER (PARTITION BY asset_value IS NULL ORDER BY asset_value DESC) AS INTEGER) END
+       AS asset_rank
+FROM d"""
+
+
+def quantile_bucket(value: Column, bounds: Column) -> Column:
+    """Number of distinct boundaries strictly below the value."""
+    return F.size(F.filter(F.array_distinct(bounds), lambda b: b < value)).cast("int")
+
+
+def fund_asset_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four equal-frequency buckets of asset value with exact boundaries."""
+    rows = (read_table(spark, data_dir, FUND_TABLE).select("as_of", "link", "asset_value")
+            .where(F.col("asset_value").isNotNull()).distinct())
+    bounds = exact_quantiles(rows, "asset_value", [0.25, 0.5, 0.75])
+    return rows.crossJoin(F.broadcast(bounds)).select(
+        "as_of", "link", "asset_value", quantile_bucket(F.col("asset_value"), F.col("q")).alias("bucket"))
+
+
+# Equal-frequency asset buckets from exact lower quartile boundaries.
+FUND_ASSET_QUARTILES_SQL = """
+WITH d AS (SELECT DISTINCT as_of, link, asset_value FROM fund_records WHERE asset_value IS NOT NULL),
+c AS (SELECT asset_value, count(*) OVER (ORDER BY asset_value RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum,
+             count(*) OVER () AS n FROM d),
+b AS (SELECT min(asset_value) FILTER (WHERE cum >= ceil(0.25::DECIMAL(10,4) * n)) AS b1,
+             min(asset_value) FILTER (WHERE cum >= ceil(0.5::DECIMAL(10,4) * n)) AS b2,
+             min(asset_value) FILTER (WHERE cum >= ceil(0.75::DECIMAL(10,4) * n)) AS b3 FROM c)
+SELECT as_of, link, asset_value,
+  CAST(len(list_filter(list_distinct([b1, b2, b3]), lambda x: x < asset_value)) AS INTEGER) AS bucket
+FROM d, b"""
+
+
+def _bands_base(records: DataFrame) -> DataFrame:
+    return records.select(
+        "as_of", "link", "risk",
+        zero_if_missing("expense_ratio").alias("expense_ratio"),
+        ops.credit_share("credit_rating", "AA").alias("aa_share"),
+        ops.credit_share("credit_rating", "AAA").alias("aaa_share"))
+
+
+def fund_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk band, expense band and double-A credit band per fund row."""
+    base = _bands_base(read_table(spark, data_dir, FUND_TABLE)).drop("aaa_share").distinct()
+    return base.select("*", ops.risk_points("risk").alias("risk_band"),
+                       ops.expense_band("expense_ratio").alias("expense_band"),
+                       ops.aa_band("aa_share").alias("aa_band"))
+
+
+# Risk, expense and double-A bands.
+FUND_BANDS_SQL = f"""
+WITH d AS (SELECT DISTINCT as_of, link, risk, {zero('expense_ratio')} AS expense_ratio,
+                  {zero("credit_rating['AA']")} AS aa_share FROM fund_records)
+SELECT as_of, link, risk, expense_ratio, aa_share,
+  CASE WHEN {trimmed('risk')} = 'Low' THEN 1 ELSE 3 END AS risk_band,
+  CASE WHEN expense_ratio <= 0.5 THEN 1 WHEN expense_ratio <= 1 THEN 2 WHEN expense_ratio <= 1.5 THEN 3 ELSE 4 END
+    AS expense_band,
+  CASE WHEN aa_share >= 80 THEN 4 WHEN aa_share > 50 THEN 5 ELSE 6 END AS aa_band
+FROM d"""
+
+
+def fund_band_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense rank of triple-A share within each day's double-A band."""
+    base = (_bands_base(read_table(spark, data_dir, FUND_TABLE))
+            .select("as_of", "link", "aaa_share", "aa_share").distinct()
+            .withColumn("aa_band", ops.aa_band("aa_share")))
+    return with_dense_rank(base, "aaa_share", ["as_of", "aa_band"], descending=True,
+                           rank_col="credit_rating_rank")
+
+
+# Triple-A rank within (day, double-A band).
+FUND_BAND_RANK_SQL = f"""
+WITH d AS (SELECT DISTINCT as_of, link, {zero("credit_rating['AAA']")} AS aaa_share,
+                  {zero("credit_rating['AA']")} AS aa_share FROM fund_records),
+b AS (SELECT *, CASE WHEN aa_share >= 80 THEN 4 WHEN aa_share > 50 THEN 5 ELSE 6 END AS aa_band FROM d)
+SELECT as_of, link, aaa_share, aa_share, aa_band,
+  CAST(dense_rank() OVER (PARTITION BY as_of, aa_band ORDER BY aaa_share DESC) AS INTEGER) AS credit_rating_rank
+FROM b"""
+
+
+def fund_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct funds per category code and day, smallest first."""
+    rows = read_table(spark, data_dir, FUND_TABLE).select("as_of", "link", "category_code").distinct()
+    return (rows.groupBy("as_of", "category_code").agg(F.count(F.lit(1)).alias("funds"))
+            .orderBy("funds", "as_of", "category_code"))
+
+
+# Funds per category code and day.
+FUND_CATEGORY_COUNTS_SQL = """
+SELECT as_of, category_code, count(*) AS funds
+FROM (SELECT DISTINCT as_of, link, category_code FROM fund_records) GROUP BY as_of, category_code"""
+
+
+def fund_link_parts(spark: SparkSession, data_dir: str,
+                    base: str = "https://www.fundlens.example") -> DataFrame:
+    """Scheme, host, absolute link and fund id of each distinct link."""
+    links = (read_table(spark, data_dir, FUND_TABLE).select("link")
+             .where(F.col("link").isNotNull()).distinct())
+    return links.select("link", *url_parts(F.col("link"), base))
+
+
+def url_parts(link: Column, base: str) -> list[Column]:
+    has_scheme = link.rlike(r"^[a-zA-Z][a-zA-Z0-9+.-]*:")
+    root = base.rstrip("/")
+    absolute = F.when(has_scheme, link).when(link.startswith("/"), F.concat(F.lit(root), link)) \
+        .otherwise(F.concat(F.lit(root + "/"), link))
+    scheme = F.regexp_extract(absolute, r"^([a-zA-Z][a-zA-Z0-9+.-]*):", 1)
+    host = F.lower(F.regexp_extract(absolute, r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^@/?#]*@)?([^:/?#]*)", 1))
+    return [absolute.alias("absolute_link"), F.when(scheme != "", scheme).alias("scheme"),
+            F.when(host != "", host).alias("host"), url_path_segment(absolute, 2).alias("fund_id")]
+
+
+FUND_MEASURES = ["rating", "asset_value", "expense_ratio", "fund_growth.1y", "fund_growth.3y",
+                 "fund_risk.mean", "fund_risk.std_dev", "fund_risk.sharpe", "fund_risk.beta",
+                 "fund_risk.alpha"]
+
+
+def fund_measure_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of every ordered pair of fund measures, long form."""
+    records = read_table(spark, data_dir, FUND_TABLE)
+    return correlation_long(records, {m.replace(".", "_"): _path(m) for m in FUND_MEASURES})
+
+
+def _path(dotted: str) -> Column:
+    parts = dotted.split(".")
+    col = F.col(parts[0])
+    for p in parts[1:]:
+        col = col.getField(p)
+    return col
+
+
+def fund_negative_value_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smallest value over every numeric fund measure and whether it is negative."""
+    records = read_table(spark, data_dir, FUND_TABLE)
+    cols = [F.col("rating"), F.col("asset_value"), F.col("expense_ratio")]
+    for struct, fields in (("fund_growth", ops.PERIODS), ("cat_growth", ops.PERIODS),
+                           ("fund_risk", RISK_FIELDS), ("category_risk", RISK_FIELDS)):
+        cols += [F.col(struct).getField(f) for f in fields]
+    return negative_value_check(records, cols)
+
+
+def _all_measures_sql() -> list[str]:
+    cols = ["rating", "asset_value", "expense_ratio"]
+    for struct, fields in (("fund_growth", ops.PERIODS), ("cat_growth", ops.PERIODS),
+                           ("fund_risk", RISK_FIELDS), ("category_risk", RISK_FIELDS)):
+        cols += [f"{struct}['{f}']" for f in fields]
+    return cols
+
+
+# Smallest non-null, non-NaN measure value over all rows.
+FUND_NEGATIVE_VALUE_CHECK_SQL = "WITH m AS (SELECT " + ", ".join(
+    f"min(CASE WHEN {is_nan(c)} THEN NULL ELSE CAST({c} AS DOUBLE) END) AS m{i}"
+    for i, c in enumerate(_all_measures_sql())) + " FROM fund_records), l AS (SELECT " + \
+    "least(" + ", ".join(f"m{i}" for i in range(len(_all_measures_sql()))) + ") AS min_value FROM m)" + \
+    " SELECT min_value, min_value < 0 AS has_negative FROM l"
+
+
+def fund_sample(spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
+    """Seeded Bernoulli sample of fund rows (each row kept independently)."""
+    return bernoulli_sample(read_table(spark, data_dir, FUND_TABLE), fraction, seed)
+
+
+def fund_record_flatten(spark: SparkSession, data_dir: str,
+                        map_keys: tuple[str, ...] = ("AAA", "AA")) -> DataFrame:
+    """Nested fund records as flat columns; missing numbers become 0."""
+    records = read_table(spark, data_dir, FUND_TABLE)
+    return fill_numeric_zero(flatten_structs(records, map_keys={"credit_rating": list(map_keys)}))
+
+
+def fund_record_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keyed UTF-8 JSON messages (key: fund id) for a message broker."""
+    records = read_table(spark, data_dir, FUND_TABLE)
+    return json_messages(
+        records, url_path_segment(F.col("link"), 2),
+        [F.date_format("as_of", "yyyy-MM-dd").alias("as_of"), "name", "category", "rating",
+         "asset_value", "expense_ratio"])
+
+
+def fund_top_by_rating(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Per day, the n best funds by star rating, then total_rank."""
+    ranked = ops.fund_ranking(read_table(spark, data_dir, FUND_TABLE))
+    w = Window.partitionBy("as_of").orderBy(F.col("rating").desc(), "total_rank", "link", "name")
+    return (ranked.withColumn("position", F.row_number().over(w)).where(F.col("position") <= n)
+            .select("as_of", F.col("position").cast("int"), "name", "link", "rating", "total_rank"))
+
+
+# Ten best funds per day by rating, then total_rank.
+FUND_TOP_BY_RATING_SQL = f"""
+WITH r AS ({_ranking_sql()}),
+p AS (SELECT *, row_number() OVER (PARTITION BY as_of ORDER BY rating DESC, total_rank, link, name) AS position FROM r)
+SELECT as_of, CAST(position AS INTEGER) AS position, name, link, rating, total_rank FROM p WHERE position <= 10"""
+
+
+def dated_snapshot_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write fund records as one snapshot per day (twice, to show a rerun
+    replaces rather than appends) and report the rows per snapshot read back."""
+    records = read_table(spark, data_dir, FUND_TABLE)
+    root = scratch_path(spark, "dated-snapshots")
+    write_dated_snapshots(records, root, "as_of")
+    write_dated_snapshots(records, root, "as_of")
+    back = read_dated_snapshots(spark, root, "as_of", keep_name=True)
+    return back.groupBy(F.col(SNAPSHOT_COLUMN).alias("snapshot")).agg(F.count(F.lit(1)).alias("row_count"))
+
+
+# Rows per daily snapshot.
+DATED_SNAPSHOT_WRITE_SQL = """
+SELECT strftime(as_of, '%d-%m-%Y') AS snapshot, count(*) AS row_count FROM fund_records GROUP BY as_of"""

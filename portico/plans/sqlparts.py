@@ -21,4 +21,4 @@ def trimmed(expr: str) -> str:
 def second_segment(expr: str) -> str:
     """Second non-empty path segment of a URL (the fund id after /funds/)."""
     path = f"regexp_replace(regexp_replace({expr}, '^[a-zA-Z][a-zA-Z0-9+.-]*://[^/]*', ''), '[?#].*$', '')"
-    return f"list_filter(string_split({path}, '/'), x -> x <> '')[2]"
+    return f"list_filter(string_split({path}, '/'), lambda x: x <> '')[2]"
