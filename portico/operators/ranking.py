@@ -125,3 +125,22 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
             .alias(f"_q{i}") for i, p in enumerate(probs)]
     return withn.groupBy(*by).agg(*aggs).select(
         *by, F.array(*[F.col(f"_q{i}") for i in range(len(probs))]).alias("q"))
+
+
+def global_row_number(df: DataFrame, order: Sequence[Column], rank_col: str = "row_number") -> DataFrame:
+    """Row numbers 1..n in a total order (the order must be unique per row).
+
+    The frame is range-partitioned and sorted by Spark (balanced by sampled
+    boundaries of the whole key, so ties on leading keys are split too); each
+    range partition is numbered locally and shifted by the sizes of the
+    partitions before it, a table with one row per partition.
+    """
+    sorted_df = df.orderBy(*order).withColumn("_pid", F.spark_partition_id())
+    local = sorted_df.withColumn("_local", F.row_number().over(
+        Window.partitionBy("_pid").orderBy(*order)))
+    sizes = sorted_df.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(
+        Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    return (local.join(F.broadcast(offsets.select("_pid", "_offset")), "_pid")
+            .withColumn(rank_col, (F.col("_offset") + F.col("_local")).cast("int"))
+            .drop("_pid", "_local", "_offset"))

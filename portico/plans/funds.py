@@ -289,3 +289,8 @@ def dated_snapshot_write(spark: SparkSession, data_dir: str) -> DataFrame:
 # Rows per daily snapshot.
 DATED_SNAPSHOT_WRITE_SQL = """
 SELECT strftime(as_of, '%d-%m-%Y') AS snapshot, count(*) AS row_count FROM fund_records GROUP BY as_of"""
+
+
+# The daily job's ranking of the latest day.
+FUND_SNAPSHOT_ETL_SQL = "SELECT name, rating, total_rank FROM (" + _ranking_sql(
+    "WHERE as_of = (SELECT max(as_of) FROM fund_records)") + ")"

@@ -22,7 +22,7 @@ def write_csv(df: DataFrame, path: str, files: int | None = None, header: bool =
 
 
 def read_csv(spark: SparkSession, path: str, header: bool = True, infer: bool = True,
-             drop_malformed: bool = True, schema: T.StructType | None = None,
+             drop_malformed: bool = True, schema: T.StructType | str | None = None,
              options: dict[str, str] | None = None) -> DataFrame:
     reader = spark.read.option("header", str(header).lower())
     reader = reader.option("mode", "DROPMALFORMED" if drop_malformed else "PERMISSIVE")
