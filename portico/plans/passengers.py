@@ -103,3 +103,47 @@ def passenger_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PASSENGER_CSV_ROUND_TRIP_SQL = "SELECT * FROM passengers"
+
+
+SURVIVAL_NUMERIC = ["pclass", "age", "sibsp", "parch", "fare", "family_size"]
+SURVIVAL_STRINGS = ["sex", "embarked", "title"]
+
+
+def survival_prediction(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Plain logistic regression (80/20) and a tuned random forest (70/30) on
+    derived passenger features; held-out accuracy and AUC from probabilities."""
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import StringIndexer, VectorAssembler
+
+    from portico.operators import models as M
+    from portico.operators.sampling import hash_split_label
+
+    df = with_passenger_features(_passengers(spark, data_dir))
+    df = df.withColumn("alone_flag", F.col("alone").cast("double")).withColumn(
+        "label", F.col("survived").cast("double"))
+    inputs = SURVIVAL_NUMERIC + SURVIVAL_STRINGS + ["alone_flag"]
+    df = df.dropna(subset=inputs + ["label"]).persist()
+    indexed = [f"{c}_idx" for c in SURVIVAL_STRINGS]
+    features = Pipeline(stages=[
+        StringIndexer(inputCols=SURVIVAL_STRINGS, outputCols=indexed, handleInvalid="keep"),
+        VectorAssembler(inputCols=SURVIVAL_NUMERIC + ["alone_flag"] + indexed, outputCol="features")])
+
+    rows = []
+    for model_name, weights, tuned in (("logistic_regression", [0.8, 0.2], False),
+                                       ("random_forest", [0.7, 0.3], True)):
+        split = hash_split_label(["passenger_id"], weights, ["train", "test"], seed)
+        labelled = df.withColumn("_split", split)
+        train_raw, test_raw = labelled.where("_split = 'train'"), labelled.where("_split = 'test'")
+        prep = features.fit(train_raw)
+        train, test = prep.transform(train_raw).persist(), prep.transform(test_raw)
+        if tuned:
+            est, grid = M.classifier_grid("random_forest", 2, 0)
+            model = M.tune(est, grid, train, 2)
+        else:
+            model = LogisticRegression().fit(train)
+        pred = model.transform(test).persist()
+        rows.append((model_name, pred.count(), M.accuracy(pred), M.binary_auc(pred, "probability")))
+        train.unpersist()
+        pred.unpersist()
+    return spark.createDataFrame(rows, "model string, test_rows bigint, accuracy double, auc double")
