@@ -35,8 +35,12 @@ def test_per_batch_word_counts_replace_not_accumulate(spark, tmp_path):
     jobs.per_batch_word_counts(stream, out, ckpt).awaitTermination()
     jobs.per_batch_word_counts(spark.readStream.option("maxFilesPerTrigger", "1").text(str(src)),
                                out, ckpt).awaitTermination()
-    rows = {(r.batch_id, r.word, r["count"]) for r in jobs.read_batch_word_counts(spark, out).collect()}
-    assert rows == {(0, "a", 2), (0, "b", 1), (1, "b", 1), (1, "c", 1), (2, "a", 2), (2, "b", 1)}
+    batches: dict[int, set] = {}
+    for r in jobs.read_batch_word_counts(spark, out).collect():
+        batches.setdefault(r.batch_id, set()).add((r.word, r["count"]))
+    # Files may be picked in any order, but each batch holds one file's own counts.
+    assert sorted(map(sorted, batches.values())) == sorted(map(sorted, [
+        {("a", 2), ("b", 1)}, {("b", 1), ("c", 1)}, {("a", 2), ("b", 1)}]))
 
 
 def test_line_split_keeps_empty_parts(spark, tmp_path):
