@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 64
+# Bucket boundaries only balance the work; ranks stay exact whatever they are.
+SPLIT_ACCURACY = 1000
 
 
 def _on(cols: Sequence[str], left: str, right: str) -> Column:
@@ -35,7 +37,7 @@ def dense_rank_table(values: DataFrame, value: str, by: Sequence[str] = (),
     vals = (values.select(*by, value).where(F.col(value).isNotNull()).distinct())
     fractions = [i / buckets for i in range(1, buckets)]
     splits = vals.groupBy(*by).agg(
-        F.percentile_approx(value, fractions, 10000).alias("_splits"))
+        F.percentile_approx(value, fractions, SPLIT_ACCURACY).alias("_splits"))
     if by:
         with_splits = vals.alias("v").join(splits.alias("s"), _on(by, "v", "s"), "inner").select(
             *[F.col(f"v.{c}").alias(c) for c in by], F.col(f"v.{value}").alias(value),
@@ -85,7 +87,7 @@ def cumulative_counts(df: DataFrame, value: str, by: Sequence[str] = (),
     counts = (df.where(F.col(value).isNotNull()).groupBy(*by, value)
               .agg(F.count(F.lit(1)).alias("n")))
     fractions = [i / buckets for i in range(1, buckets)]
-    splits = counts.groupBy(*by).agg(F.percentile_approx(value, fractions, 10000).alias("_splits"))
+    splits = counts.groupBy(*by).agg(F.percentile_approx(value, fractions, SPLIT_ACCURACY).alias("_splits"))
     if by:
         joined = counts.alias("v").join(splits.alias("s"), _on(by, "v", "s"), "inner").select(
             *[F.col(f"v.{c}").alias(c) for c in by], F.col(f"v.{value}").alias(value),
