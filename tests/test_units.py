@@ -192,3 +192,32 @@ def test_credit_map_keeps_last_repeat(spark):
                                   "page_id long, url string, kind string, status int, body string")
     rows = ex.credit_breakdown(pages).collect()
     assert len(rows) == 1 and rows[0].fund_id == "F9" and rows[0].credit_rating == {"AAA": 3.0, "AA": 2.0}
+
+
+def _listing_row(pos, fid, name, stars, title, code, expense, assets):
+    img = f'<img src="/s.png" alt="{stars} star">' if stars is not None else ""
+    return (f'<tr><td>{pos}</td><td><a href="https://x.example/funds/{fid}/slug">{name}</a></td>'
+            f'<td>{img}</td><td>Growth</td><td><a title="{title}" href="/c/{code}">{code}</a></td>'
+            f'<td>3y</td><td>{expense}</td><td>1.0</td><td>2.0</td><td>{assets}</td></tr>')
+
+
+def test_listing_parse_and_latest_fetch_wins(spark):
+    import datetime as dt
+    # Made-up screener responses for the test.
+    head = "<table><thead><tr><th>#</th></tr></thead><tbody>"
+    first = {"html_data": head + _listing_row(1, "F1", "Alpha Fund", 4, "Gilt", "DT-G", "1.25", "13,749")
+             + _listing_row(2, "F2", "Beta Fund", None, "Liquid", "DT-L", "--", "") + "</tbody></table>"}
+    later = {"html_data": head + _listing_row(1, "F1", "Alpha Fund", 5, "Gilt", "DT-G", "1.00", "1,000")
+             + "</tbody></table>"}
+    t0, t1 = dt.datetime(2026, 3, 5, 6, 0), dt.datetime(2026, 3, 5, 7, 0)
+    pages = spark.createDataFrame(
+        [(1, "https://x.example/api?p=1", "listing", t0, 200, json.dumps(first)),
+         (2, "https://x.example/api?p=2", "listing", t1, 200, json.dumps(later)),
+         (3, "https://x.example/api?p=3", "listing", t1, 503, "")],
+        "page_id long, url string, kind string, fetched_at timestamp_ntz, status int, body string")
+    rows = {r.fund_id: r for r in ex.listing(pages).collect()}
+    assert set(rows) == {"F1", "F2"}
+    assert (rows["F1"].rating, rows["F1"].expense_ratio, rows["F1"].asset_value) == (5, 1.0, 1000)
+    assert (rows["F2"].rating, rows["F2"].expense_ratio, rows["F2"].asset_value) == (0, 0.0, 0)
+    assert (rows["F2"].name, rows["F2"].category, rows["F2"].category_code) == ("Beta Fund", "Liquid", "DT-L")
+    assert str(rows["F1"].as_of) == "2026-03-05"
