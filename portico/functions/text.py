@@ -33,3 +33,22 @@ def extract_title(name: Column) -> Column:
 def last_element(arr: Column) -> Column:
     """Last array element, '' for an empty or null array."""
     return F.coalesce(F.try_element_at(arr, F.lit(-1)), F.lit(""))
+
+
+def packaged_stop_words(language: str = "english") -> list[str] | None:
+    """Spark's default stop-word list read from the installed MLlib jar
+    (the list ``StopWordsRemover`` uses), without a running session.
+    None when the jar cannot be found."""
+    import glob
+    import os
+    import zipfile
+
+    import pyspark
+
+    jars = glob.glob(os.path.join(os.path.dirname(pyspark.__file__), "jars", "spark-mllib_*.jar"))
+    for jar in jars:
+        with zipfile.ZipFile(jar) as zf:
+            name = f"org/apache/spark/ml/feature/stopwords/{language}.txt"
+            if name in zf.namelist():
+                return [w for w in zf.read(name).decode("utf-8").splitlines() if w]
+    return None

@@ -194,6 +194,24 @@ def url_parts(link: Column, base: str) -> list[Column]:
             F.when(host != "", host).alias("host"), url_path_segment(absolute, 2).alias("fund_id")]
 
 
+def _link_parts_sql(base: str = "https://www.fundlens.example") -> str:
+    from portico.plans.sqlparts import second_segment
+    absolute = (f"CASE WHEN regexp_matches(link, '^[a-zA-Z][a-zA-Z0-9+.-]*:') THEN link "
+                f"WHEN starts_with(link, '/') THEN '{base}' || link ELSE '{base}/' || link END")
+    return f"""
+WITH l AS (SELECT DISTINCT link FROM fund_records WHERE link IS NOT NULL),
+a AS (SELECT link, {absolute} AS absolute_link FROM l)
+SELECT link, absolute_link,
+  NULLIF(regexp_extract(absolute_link, '^([a-zA-Z][a-zA-Z0-9+.-]*):', 1), '') AS scheme,
+  NULLIF(lower(regexp_extract(absolute_link, '^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^@/?#]*@)?([^:/?#]*)', 1)), '') AS host,
+  {second_segment('absolute_link')} AS fund_id
+FROM a"""
+
+
+# Scheme, host, absolute link and fund id per distinct link.
+FUND_LINK_PARTS_SQL = _link_parts_sql()
+
+
 FUND_MEASURES = ["rating", "asset_value", "expense_ratio", "fund_growth.1y", "fund_growth.3y",
                  "fund_risk.mean", "fund_risk.std_dev", "fund_risk.sharpe", "fund_risk.beta",
                  "fund_risk.alpha"]
@@ -213,6 +231,29 @@ def _path(dotted: str) -> Column:
     return col
 
 
+def _correlation_sql() -> str:
+    names = [m.replace(".", "_") for m in FUND_MEASURES]
+    exprs = []
+    for m in FUND_MEASURES:
+        parts = m.split(".")
+        exprs.append(parts[0] if len(parts) == 1 else f"{parts[0]}['{parts[1]}']")
+    clean = ", ".join(f"CASE WHEN {is_nan(e)} THEN NULL ELSE CAST({e} AS DOUBLE) END AS {n}"
+                      for e, n in zip(exprs, names))
+    pairs = []
+    for a in names:
+        for b in names:
+            both = f"{a} IS NOT NULL AND {b} IS NOT NULL"
+            value = (f"CASE WHEN count(*) FILTER (WHERE {both}) >= 2 "
+                     f"AND var_pop({a}) FILTER (WHERE {both}) > 0 AND var_pop({b}) FILTER (WHERE {both}) > 0 "
+                     f"THEN {'1.0' if a == b else f'corr({a}, {b}) FILTER (WHERE {both})'} END")
+            pairs.append(f"SELECT '{a}' AS col_a, '{b}' AS col_b, {value} AS corr FROM m")
+    return f"WITH m AS (SELECT {clean} FROM fund_records)\n" + "\nUNION ALL ".join(pairs)
+
+
+# Pearson correlation of every ordered pair of fund measures.
+FUND_MEASURE_CORRELATION_SQL = _correlation_sql()
+
+
 def fund_negative_value_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smallest value over every numeric fund measure and whether it is negative."""
     records = read_table(spark, data_dir, FUND_TABLE)

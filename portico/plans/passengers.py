@@ -147,3 +147,15 @@ def survival_prediction(spark: SparkSession, data_dir: str, seed: int = 42) -> D
         train.unpersist()
         pred.unpersist()
     return spark.createDataFrame(rows, "model string, test_rows bigint, accuracy double, auc double")
+
+
+def _null_profile_sql(columns: list[str]) -> str:
+    parts = [f"SELECT '{c}' AS column, count(*) - count({c}) AS nulls, "
+             f"100.0 * (count(*) - count({c})) / count(*) AS percent FROM passengers" for c in columns]
+    return "SELECT * FROM (" + " UNION ALL ".join(parts) + ") WHERE nulls > 0"
+
+
+# Null count and percentage per passenger column with nulls.
+PASSENGER_NULL_PROFILE_SQL = _null_profile_sql(
+    ["passenger_id", "pclass", "name", "sex", "age", "sibsp", "parch", "ticket", "fare", "cabin",
+     "embarked", "survived"])
