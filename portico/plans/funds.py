@@ -292,6 +292,23 @@ def fund_record_flatten(spark: SparkSession, data_dir: str,
     return fill_numeric_zero(flatten_structs(records, map_keys={"credit_rating": list(map_keys)}))
 
 
+def _flatten_sql() -> str:
+    cols = ["as_of", "name", "link", "category", "category_code", "fund_house", "risk", "risk_grade",
+            "return_grade", "coalesce(rating, 0) AS rating", "coalesce(asset_value, 0) AS asset_value",
+            f"{zero('expense_ratio')} AS expense_ratio"]
+    cols += [f"{zero(f'{s}[{chr(39)}{p}{chr(39)}]')} AS {s}_{p}" for s in ("fund_growth", "cat_growth")
+             for p in ops.PERIODS]
+    cols += [f"{zero(f'credit_rating[{chr(39)}{k}{chr(39)}]')} AS credit_rating_{k}" for k in ("AAA", "AA")]
+    cols += ["top_holdings"]
+    cols += [f"{zero(f'{s}[{chr(39)}{f}{chr(39)}]')} AS {s}_{f}" for s in ("fund_risk", "category_risk")
+             for f in RISK_FIELDS]
+    return "SELECT " + ", ".join(cols) + " FROM fund_records"
+
+
+# Flat fund rows with missing numbers as 0.
+FUND_RECORD_FLATTEN_SQL = _flatten_sql()
+
+
 def fund_record_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyed UTF-8 JSON messages (key: fund id) for a message broker."""
     records = read_table(spark, data_dir, FUND_TABLE)

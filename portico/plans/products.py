@@ -223,3 +223,24 @@ def product_vector_clusters(spark: SparkSession, data_dir: str, k: int = 3, seed
     feats = vecs.select("asin", F.col("model_factor").cast("array<double>").alias("features"))
     assigned, _ = converged_kmeans(feats, "features", k, seed)
     return assigned.select("asin", "cluster", "centre")
+
+
+_ITEMS_SQL = _CATALOG_SQL + """,
+v AS (SELECT asin, model_factor FROM (
+  SELECT *, row_number() OVER (PARTITION BY asin ORDER BY model_timestamp DESC, model_version DESC) AS pick
+  FROM product_vectors WHERE asin IS NOT NULL) WHERE pick = 1),
+items AS (SELECT v.asin, CAST(v.model_factor AS DOUBLE[]) AS f, c.main_cat FROM v JOIN catalog c ON v.asin = c.asin)"""
+
+# Cosine + 1 of every product in the query product's category (first usable asin).
+PRODUCT_COSINE_SCORES_SQL = _ITEMS_SQL + """,
+q AS (SELECT f AS qf, main_cat AS qcat FROM items
+      WHERE f IS NOT NULL AND len(list_filter(f, lambda x: x <> 0)) > 0 ORDER BY asin LIMIT 1)
+SELECT asin, CASE WHEN f IS NULL OR len(f) <> len(qf) OR list_dot_product(f, f) = 0 OR list_dot_product(qf, qf) = 0
+  THEN 0.0 ELSE list_dot_product(qf, f) / (sqrt(list_dot_product(qf, qf)) * sqrt(list_dot_product(f, f))) + 1 END AS score
+FROM items, q WHERE main_cat = qcat"""
+
+# Logistic of the dot product with a constant 0.2 vector, products of one category.
+USER_VECTOR_SCORES_SQL = _ITEMS_SQL + f"""
+SELECT asin, CASE WHEN f IS NULL OR len(f) <> {VECTOR_DIM} THEN 0.0
+  ELSE 1.0 / (1.0 + exp(-list_dot_product(f, CAST([{', '.join(['0.2'] * VECTOR_DIM)}] AS DOUBLE[])))) END AS score
+FROM items WHERE main_cat = 'Cooking'"""
