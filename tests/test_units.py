@@ -221,3 +221,17 @@ def test_listing_parse_and_latest_fetch_wins(spark):
     assert (rows["F2"].rating, rows["F2"].expense_ratio, rows["F2"].asset_value) == (0, 0.0, 0)
     assert (rows["F2"].name, rows["F2"].category, rows["F2"].category_code) == ("Beta Fund", "Liquid", "DT-L")
     assert str(rows["F1"].as_of) == "2026-03-05"
+
+
+def test_strict_json_objects(spark):
+    from pyspark.sql import types as T
+
+    from portico.functions.json import parse_object
+    schema = T.StructType([T.StructField("pid", T.StringType())])
+    texts = ["{'pid': 1188}", "[1]", '"x"', '{"pid": 1}', '{"pid": "1", "x": NaN}', '{"pid": "1"', "", None,
+             "{pid: 1}", '{"pid": "7", "extra": [1, 2]}']
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    parsed, valid = parse_object(F.col("t"), schema)
+    got = [(r.v, r.p) for r in df.select(valid.alias("v"), F.when(valid, parsed.getField("pid")).alias("p")).collect()]
+    assert got == [(False, None), (False, None), (False, None), (True, "1"), (False, None), (False, None),
+                   (False, None), (False, None), (False, None), (True, "7")]
