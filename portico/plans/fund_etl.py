@@ -69,7 +69,7 @@ def run(spark: SparkSession, source: str, target: str, as_of: dt.date | None = N
         as_of = records.agg(F.max("as_of")).first()[0]
     day = records.where(F.col("as_of") == F.lit(as_of))
     out = snapshot_path(target, as_of)
-    write_csv(transform(day), out, files=1, header=True)
+    write_csv(transform(day), out, files=1, header=True, keep_order=True)
     schema = "name string, rating int, total_rank int"
     return read_csv(spark, out, header=True, schema=schema), out
 

@@ -166,7 +166,7 @@ def user_vector_scores(spark: SparkSession, data_dir: str, vector: list[float] |
 def product_lookup(spark: SparkSession, data_dir: str, brand: str = "Norvale", n: int = 10) -> DataFrame:
     """Catalog rows of one brand (exact), the n smallest asins, with the match
     count and the catalog size for reconciliation."""
-    catalog = _catalog(spark, data_dir).cache()
+    catalog = _catalog(spark, data_dir)
     matches = catalog.where(F.col("brand") == brand)
     counts = catalog.agg(F.count(F.lit(1)).alias("catalog_rows"),
                          F.count_if(F.col("brand") == brand).alias("matches"))

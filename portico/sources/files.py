@@ -13,10 +13,17 @@ SNAPSHOT_COLUMN = "snapshot"
 
 
 def write_csv(df: DataFrame, path: str, files: int | None = None, header: bool = True,
-              options: dict[str, str] | None = None) -> None:
-    """Overwrite ``path`` with CSV; ``files`` bounds the number of part files
-    (coalesce, so no extra shuffle). Nulls are written as empty fields."""
-    out = df.coalesce(files) if files else df
+              options: dict[str, str] | None = None, keep_order: bool = False) -> None:
+    """Overwrite ``path`` with CSV; ``files`` bounds the number of part files.
+
+    The bound is applied with a shuffle so the work before the write keeps
+    its parallelism; ``keep_order`` instead coalesces, which preserves the
+    order of an already sorted (small) result. Nulls are written as empty fields.
+    """
+    if files:
+        out = df.coalesce(files) if keep_order else df.repartition(files)
+    else:
+        out = df
     (out.write.mode("overwrite").option("header", str(header).lower())
      .option("nullValue", "").option("emptyValue", '""').options(**(options or {})).csv(path))
 
