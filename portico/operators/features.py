@@ -56,9 +56,10 @@ class SkewTreatment:
         if s is None or abs(s) <= SKEW_LIMIT or c not in self.bounds:
             return x.alias(c)
         lo, hi = self.bounds[c]
+        # least/greatest skip nulls, so a null must be kept null explicitly
         clipped = F.least(F.greatest(x, F.lit(float(lo))), F.lit(float(hi)))
         out = F.log(clipped + 1.0) if s > SKEW_LIMIT else F.exp(clipped)
-        return out.alias(c)
+        return F.when(x.isNotNull(), out).alias(c)
 
     def apply(self, df: DataFrame, cols: Sequence[str]) -> DataFrame:
         names = set(cols)
@@ -86,10 +87,9 @@ class MinMax:
         if lo is None or hi is None:
             return x.alias(c)
         out = F.lit(0.5) if hi == lo else (x - F.lit(lo)) / F.lit(hi - lo)
-        out = F.when(x.isNotNull(), out)
         if self.clamp:
             out = F.least(F.greatest(out, F.lit(0.0)), F.lit(1.0))
-        return out.alias(c)
+        return F.when(x.isNotNull(), out).alias(c)
 
     def apply(self, df: DataFrame, cols: Sequence[str]) -> DataFrame:
         names = set(cols)
