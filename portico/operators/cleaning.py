@@ -100,3 +100,32 @@ def dedupe_by_key_agg(df: DataFrame, keys: Sequence[str], order: Sequence[Column
     """
     pick = F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct(*order))
     return df.groupBy(*keys).agg(pick.alias("_row")).select(*keys, "_row.*")
+
+
+def keyed_upsert(current: DataFrame, updates: DataFrame, keys: Sequence[str],
+                 order: Sequence[Column] | None = None) -> DataFrame:
+    """Merge ``updates`` into ``current`` by key.
+
+    Updates are first reduced to one row per key (the greatest ``order``
+    wins; required when keys repeat). A matched key takes the update's values
+    for the columns the update carries and keeps its own for the others;
+    unknown keys are inserted (missing columns null); untouched keys stay.
+    The result is meant to be written as a new version, never over ``current``.
+    """
+    keys = list(keys)
+    upd_cols = [c for c in updates.columns if c not in keys]
+    if order is not None:
+        updates = dedupe_by_key_agg(updates, keys, order, upd_cols)
+    u = updates.select(*keys, *[F.col(c).alias(f"_u_{c}") for c in upd_cols],
+                       F.lit(True).alias("_u_present"))
+    merged = current.join(u, keys, "full")
+    cols = []
+    for c in current.columns:
+        if c in keys:
+            cols.append(F.col(c))
+        elif c in upd_cols:
+            cols.append(F.when(F.col("_u_present"), F.col(f"_u_{c}")).otherwise(F.col(c)).alias(c))
+        else:
+            cols.append(F.col(c))
+    extra = [F.col(f"_u_{c}").alias(c) for c in upd_cols if c not in current.columns]
+    return merged.select(*cols, *extra)

@@ -235,3 +235,11 @@ def test_strict_json_objects(spark):
     got = [(r.v, r.p) for r in df.select(valid.alias("v"), F.when(valid, parsed.getField("pid")).alias("p")).collect()]
     assert got == [(False, None), (False, None), (False, None), (True, "1"), (False, None), (False, None),
                    (False, None), (False, None), (False, None), (True, "7")]
+
+
+def test_keyed_upsert(spark):
+    from portico.operators.cleaning import keyed_upsert
+    current = spark.createDataFrame([("a", 1, "x"), ("b", 2, "y")], "k string, v int, note string")
+    updates = spark.createDataFrame([("b", 20, 1), ("b", 21, 2), ("c", 30, 1)], "k string, v int, ver int")
+    got = {r.k: (r.v, r.note, r.ver) for r in keyed_upsert(current, updates, ["k"], [F.col("ver")]).collect()}
+    assert got == {"a": (1, "x", None), "b": (21, "y", 2), "c": (30, None, 1)}
