@@ -107,8 +107,8 @@ def rank_flat(flat: DataFrame, by: Sequence[str] = ("as_of",),
     All eight criteria are ranked together in one long table of distinct
     (day, criterion, value) entries (descending criteria negated), with
     range-bucketed ranks so a large day spreads over many tasks. Rows are then
-    exploded to one entry per criterion, joined once to their ranks and summed.
-    Identical rows are counted first and restored afterwards.
+    exploded to one entry per criterion, joined once to their ranks and summed;
+    identical rows are summed together and restored from their entry count.
     """
     by, keep = list(by), [c for c in keep if c not in by]
     measures = {
@@ -128,13 +128,16 @@ def rank_flat(flat: DataFrame, by: Sequence[str] = ("as_of",),
         for n in criteria])).alias("_e")
     long = scored.select(*by, entries).select(*by, "_e.criterion", "_e.value")
     ranks = dense_rank_table(long, "value", by + ["criterion"], rank_col="_rank")
-    counted = scored.groupBy(*scored.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    keyed = counted.select("*", entries).select(*counted.columns, "_e.criterion", "_e.value")
+    keyed = scored.select("*", entries).select(*scored.columns, "_e.criterion", "_e.value")
+    # Identical rows meet in one group: every copy contributes one entry per
+    # criterion, so the group's entry count gives the number of copies.
     summed = (keyed.join(ranks, on=by + ["criterion", "value"], how="inner")
-              .groupBy(*counted.columns).agg(F.sum("_rank").alias("_rank_sum")))
+              .groupBy(*scored.columns)
+              .agg(F.sum("_rank").alias("_rank_sum"), F.count(F.lit(1)).alias("_entries")))
+    copies = (F.col("_entries") / len(criteria)).cast("int")
     return summed.select(
-        *by, *keep, (F.col("_base") + F.col("_rank_sum")).cast("int").alias("total_rank"),
-        F.explode(F.array_repeat(F.lit(0), F.col("_copies").cast("int"))).alias("_copy"),
+        *by, *keep, (F.col("_base") + F.col("_rank_sum") / copies).cast("int").alias("total_rank"),
+        F.explode(F.array_repeat(F.lit(0), copies)).alias("_copy"),
     ).drop("_copy")
 
 
