@@ -352,3 +352,52 @@ SELECT strftime(as_of, '%d-%m-%Y') AS snapshot, count(*) AS row_count FROM fund_
 # The daily job's ranking of the latest day.
 FUND_SNAPSHOT_ETL_SQL = "SELECT name, rating, total_rank FROM (" + _ranking_sql(
     "WHERE as_of = (SELECT max(as_of) FROM fund_records)") + ")"
+
+
+def fund_house_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and fund house: distinct funds, their assets, and each house's
+    share of the day's funds and assets. Grouping combines map-side, so a
+    house holding a quarter of the funds is pre-aggregated before the shuffle."""
+    rows = read_table(spark, data_dir, FUND_TABLE).select(
+        "as_of", "fund_house", "link", F.coalesce("asset_value", F.lit(0)).alias("assets")).distinct()
+    per_fund = rows.groupBy("as_of", "fund_house", "link").agg(F.max("assets").alias("assets"))
+    houses = per_fund.groupBy("as_of", "fund_house").agg(
+        F.count(F.lit(1)).alias("funds"), F.sum("assets").alias("assets"))
+    days = houses.groupBy("as_of").agg(F.sum("funds").alias("_f"), F.sum("assets").alias("_a"))
+    return houses.join(days, "as_of").select(
+        "as_of", "fund_house", "funds", "assets",
+        (F.col("funds") / F.col("_f")).alias("fund_share"),
+        F.try_divide(F.col("assets").cast("double"), F.col("_a").cast("double")).alias("asset_share"))
+
+
+# Funds and assets per fund house and day, with shares of the day.
+FUND_HOUSE_CONCENTRATION_SQL = """
+WITH r AS (SELECT DISTINCT as_of, fund_house, link, coalesce(asset_value, 0) AS assets FROM fund_records),
+f AS (SELECT as_of, fund_house, link, max(assets) AS assets FROM r GROUP BY ALL),
+h AS (SELECT as_of, fund_house, count(*) AS funds, sum(assets) AS assets FROM f GROUP BY ALL),
+d AS (SELECT as_of, sum(funds) AS tf, sum(assets) AS ta FROM h GROUP BY as_of)
+SELECT h.as_of, h.fund_house, h.funds, CAST(h.assets AS BIGINT) AS assets, h.funds / d.tf AS fund_share,
+       CASE WHEN d.ta = 0 THEN NULL ELSE CAST(h.assets AS DOUBLE) / CAST(d.ta AS DOUBLE) END AS asset_share
+FROM h JOIN d ON h.as_of = d.as_of"""
+
+
+def fund_rank_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change of each fund's total_rank from its previous snapshot day.
+
+    A fund with several distinct rows on a day takes its best (lowest) rank.
+    The window runs per fund over its own days, a small group."""
+    ranked = ops.fund_ranking(read_table(spark, data_dir, FUND_TABLE))
+    best = ranked.groupBy("link", "as_of").agg(F.min("total_rank").alias("total_rank"))
+    w = Window.partitionBy("link").orderBy("as_of")
+    return best.select(
+        "link", "as_of", "total_rank",
+        F.lag("as_of").over(w).alias("previous_as_of"),
+        (F.col("total_rank") - F.lag("total_rank").over(w)).cast("int").alias("rank_change"))
+
+
+# Day-over-day change of each fund's best total_rank.
+FUND_RANK_MOVERS_SQL = f"""
+WITH r AS ({_ranking_sql()}), b AS (SELECT link, as_of, min(total_rank) AS total_rank FROM r GROUP BY ALL)
+SELECT link, as_of, total_rank, lag(as_of) OVER (PARTITION BY link ORDER BY as_of) AS previous_as_of,
+       CAST(total_rank - lag(total_rank) OVER (PARTITION BY link ORDER BY as_of) AS INTEGER) AS rank_change
+FROM b"""
