@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portico.operators.profiling import table_shape
 from portico.session import scratch_path
 from portico.sources.stores import export_and_read_back
 from portico.tables import read_table

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 
 from portico.plans import funds
 from portico.streaming import jobs
