@@ -35,6 +35,11 @@ def last_element(arr: Column) -> Column:
     return F.coalesce(F.try_element_at(arr, F.lit(-1)), F.lit(""))
 
 
+def first_element(arr: Column) -> Column:
+    """First array element, '' for an empty or null array."""
+    return F.coalesce(F.try_element_at(arr, F.lit(1)), F.lit(""))
+
+
 def packaged_stop_words(language: str = "english") -> list[str] | None:
     """Spark's default stop-word list read from the installed MLlib jar
     (the list ``StopWordsRemover`` uses), without a running session.

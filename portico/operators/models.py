@@ -13,7 +13,7 @@ from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LinearSVC,
                                        LogisticRegression, MultilayerPerceptronClassifier,
                                        NaiveBayes, OneVsRest, RandomForestClassifier)
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import BisectingKMeans, KMeans
 from pyspark.ml.evaluation import (BinaryClassificationEvaluator, ClusteringEvaluator,
                                    MulticlassClassificationEvaluator, RegressionEvaluator)
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -38,11 +38,12 @@ def nearest_centre(features: Column, centres: Sequence[Sequence[float]]) -> Colu
 
 
 def converged_kmeans(df: DataFrame, features: str, k: int, seed: int = 1,
-                     max_rounds: int = 100) -> tuple[DataFrame, list[list[float]]]:
+                     max_rounds: int = 100, start: str = "kmeans") -> tuple[DataFrame, list[list[float]]]:
     """k-means run to a fixed point: every row sits at its nearest centre and
     every centre is the mean of its members.
 
-    Spark's k-means gives the start; Lloyd rounds of (assign with native
+    Spark's k-means (or bisecting k-means with ``start="bisecting"``) gives
+    the start; Lloyd rounds of (assign with native
     expressions, average per cluster) continue until the centres stop moving.
     Each round is one aggregation returning k centres. Returns the rows with
     ``cluster`` and ``centre`` (array<double>) and the centres.
@@ -50,7 +51,8 @@ def converged_kmeans(df: DataFrame, features: str, k: int, seed: int = 1,
     data = df.withColumn(features, F.col(features).cast("array<double>")).persist()
     dim = len(data.select(features).first()[0])
     vec = data.select(array_to_vector(F.col(features)).alias("features"))
-    model = KMeans(k=k, seed=seed, maxIter=50, featuresCol="features").fit(vec)
+    algo = BisectingKMeans if start == "bisecting" else KMeans
+    model = algo(k=k, seed=seed, maxIter=50, featuresCol="features").fit(vec)
     centres = [list(map(float, c)) for c in model.clusterCenters()]
     for _ in range(max_rounds):
         assigned = data.select(F.col(features), nearest_centre(F.col(features), centres).alias("cluster"))

@@ -98,3 +98,12 @@ def negative_value_check(df: DataFrame, cols: Sequence[Column]) -> DataFrame:
     row = df.agg(*[F.min(_no_nan(c)).alias(f"m{i}") for i, c in enumerate(cols)])
     low = F.least(*[F.col(f"m{i}") for i in range(len(cols))]) if len(cols) > 1 else F.col("m0")
     return row.select(low.alias("min_value")).select("min_value", (F.col("min_value") < 0).alias("has_negative"))
+
+
+def count_distinct(df: DataFrame, col: str, include_null: bool = False) -> DataFrame:
+    """Exact number of distinct values; with ``include_null`` a null counts as
+    one more value (as ``distinct().count()`` does)."""
+    n = F.count_distinct(col)
+    if include_null:
+        n = n + F.max(F.col(col).isNull().cast("int"))
+    return df.agg(n.cast("long").alias("distinct"))

@@ -242,3 +242,23 @@ def test_keyed_upsert(spark):
     updates = spark.createDataFrame([("b", 20, 1), ("b", 21, 2), ("c", 30, 1)], "k string, v int, ver int")
     got = {r.k: (r.v, r.note, r.ver) for r in keyed_upsert(current, updates, ["k"], [F.col("ver")]).collect()}
     assert got == {"a": (1, "x", None), "b": (21, "y", 2), "c": (30, None, 1)}
+
+
+def test_count_distinct_helper_and_array_ends(spark):
+    from portico.functions.text import first_element, last_element
+    from portico.operators.profiling import count_distinct
+    df = spark.createDataFrame([(1,), (1,), (None,)], "x int")
+    assert count_distinct(df, "x").first()[0] == 1
+    assert count_distinct(df, "x", include_null=True).first()[0] == 2
+    arrs = spark.createDataFrame([(["a", "b"],), ([],), (None,)], "a array<string>")
+    got = [(r[0], r[1]) for r in arrs.select(first_element(F.col("a")), last_element(F.col("a"))).collect()]
+    assert got == [("a", "b"), ("", ""), ("", "")]
+
+
+def test_bisecting_start_converges(spark):
+    rows = [([float(i % 7), float(i % 3)],) for i in range(60)]
+    df = spark.createDataFrame(rows, "f array<double>")
+    out, centres = M.converged_kmeans(df, "f", 3, start="bisecting")
+    pdf = out.toPandas()
+    for c, g in pdf.groupby("cluster"):
+        assert np.allclose(np.stack(g["f"].map(np.array)).mean(axis=0), centres[c])
