@@ -48,11 +48,19 @@ def read_json_lines(spark: SparkSession, path: str | Sequence[str],
 
 
 def write_dated_snapshots(df: DataFrame, root: str, date_col: str = "as_of",
-                          fmt: str = "parquet") -> None:
+                          fmt: str = "parquet", files_per_day: int | None = None) -> None:
     """One folder per day (``snapshot=dd-MM-yyyy``). Dynamic partition
-    overwrite replaces only the days present in ``df``; other days stay."""
-    (df.withColumn(SNAPSHOT_COLUMN, F.date_format(F.col(date_col), SNAPSHOT_FORMAT))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    overwrite replaces only the days present in ``df``; other days stay.
+
+    With ``files_per_day`` rows are first shuffled by (day, salt), so each day
+    is written as at most that many files by as many tasks; a day holding a
+    large share of the rows is still split across tasks.
+    """
+    out = df.withColumn(SNAPSHOT_COLUMN, F.date_format(F.col(date_col), SNAPSHOT_FORMAT))
+    if files_per_day:
+        salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_day))
+        out = out.repartition(F.col(SNAPSHOT_COLUMN), salt)
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(SNAPSHOT_COLUMN).format(fmt).save(root))
 
 

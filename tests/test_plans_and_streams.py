@@ -50,3 +50,21 @@ def test_line_split_keeps_empty_parts(spark, tmp_path):
     jobs.line_split(spark, str(src), out, ckpt).awaitTermination()
     got = sorted((r.line, tuple(r.parts)) for r in spark.read.parquet(out).collect())
     assert got == [("", ("",)), (",", ("", "")), ("a,,b", ("a", "", "b"))]
+
+
+def test_preview_to_memory(spark, tmp_path):
+    src = tmp_path / "p"
+    src.mkdir()
+    (src / "a.txt").write_text("x\ny\n")
+    q = jobs.preview(spark.readStream.text(str(src)), sink="memory", name="preview_lines")
+    q.awaitTermination()
+    assert sorted(r.value for r in spark.sql("SELECT * FROM preview_lines").collect()) == ["x", "y"]
+
+
+def test_kafka_reader_needs_only_the_connector(spark):
+    # Options only: the broker connector is not on this classpath, so loading
+    # fails on the missing data source, not on the options.
+    import pytest
+    reader = jobs.kafka_reader(spark, "broker:9092", "travel")
+    with pytest.raises(Exception, match="(?i)kafka"):
+        reader.load()

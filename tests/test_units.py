@@ -262,3 +262,18 @@ def test_bisecting_start_converges(spark):
     pdf = out.toPandas()
     for c, g in pdf.groupby("cluster"):
         assert np.allclose(np.stack(g["f"].map(np.array)).mean(axis=0), centres[c])
+
+
+def test_dated_snapshots_rerun_replaces_one_day(spark, tmp_path):
+    import datetime as dt
+
+    from portico.sources.files import read_dated_snapshots, write_dated_snapshots
+    from portico.sources.stores import read_from_store
+    d1, d2 = dt.date(2026, 3, 5), dt.date(2026, 3, 6)
+    root = str(tmp_path / "snap")
+    first = spark.createDataFrame([(d1, 1), (d1, 2), (d2, 3)], "as_of date, v int")
+    write_dated_snapshots(first, root, files_per_day=2)
+    write_dated_snapshots(spark.createDataFrame([(d1, 9)], "as_of date, v int"), root)
+    back = read_dated_snapshots(spark, root, keep_name=True)
+    assert sorted((r.snapshot, r.v) for r in back.collect()) == [("05-03-2026", 9), ("06-03-2026", 3)]
+    assert read_from_store(spark, root).count() == 2
