@@ -15,7 +15,7 @@ from portico.operators.profiling import correlation_long, negative_value_check
 from portico.operators.ranking import exact_quantiles, with_dense_rank
 from portico.operators.sampling import bernoulli_sample
 from portico.plans.sqlparts import is_nan, trimmed, zero
-from portico.session import scratch_path
+from portico.session import ensure_checkpoint_dir, scratch_path
 from portico.sources.files import (SNAPSHOT_COLUMN, read_dated_snapshots,
                                    write_dated_snapshots)
 from portico.tables import read_table
@@ -32,7 +32,7 @@ def _growth_sql() -> str:
     return f"(10 - ({wins}) - ({trend}))"
 
 
-def _ranking_sql(where: str = "") -> str:
+def _ranking_sql(where: str = "", keep: str = "name, link, rating") -> str:
     desc = {"aaa_share": zero("credit_rating['AAA']"), "asset_value": zero("asset_value"),
             "sharpe": zero("fund_risk['sharpe']"), "alpha": zero("fund_risk['alpha']"),
             "mean": zero("fund_risk['mean']")}
@@ -45,8 +45,8 @@ def _ranking_sql(where: str = "") -> str:
     risk = f"CASE WHEN {trimmed('risk')} = 'Low' THEN 1 ELSE 3 END"
     return f"""
 WITH d AS (SELECT DISTINCT * FROM fund_records {where}),
-m AS (SELECT as_of, name, link, rating, {_growth_sql()} + {risk} AS base, {measures} FROM d)
-SELECT as_of, name, link, rating, CAST(base + {ranks} AS INTEGER) AS total_rank FROM m"""
+m AS (SELECT as_of, {keep}, {_growth_sql()} + {risk} AS base, {measures} FROM d)
+SELECT as_of, {keep}, CAST(base + {ranks} AS INTEGER) AS total_rank FROM m"""
 
 
 # Composite per-day fund ranking (exact repeats once, missing numbers as 0).
@@ -401,3 +401,30 @@ WITH r AS ({_ranking_sql()}), b AS (SELECT link, as_of, min(total_rank) AS total
 SELECT link, as_of, total_rank, lag(as_of) OVER (PARTITION BY link ORDER BY as_of) AS previous_as_of,
        CAST(total_rank - lag(total_rank) OVER (PARTITION BY link ORDER BY as_of) AS INTEGER) AS rank_change
 FROM b"""
+
+
+def fund_category_rank_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and category code: funds ranked, lowest, median (exact, lower)
+    and highest total_rank, to compare how categories fare in the ranking."""
+    ensure_checkpoint_dir(spark)
+    # The ranking feeds several aggregations; a reliable checkpoint in the
+    # shared folder computes it once and cuts the lineage.
+    ranked = ops.rank_flat(ops.flat_records(read_table(spark, data_dir, FUND_TABLE)),
+                           keep=["name", "link", "rating", "category_code"]).checkpoint(eager=True)
+    keys = ["as_of", "category_code"]
+    stats = ranked.groupBy(*keys).agg(F.count(F.lit(1)).alias("funds"), F.min("total_rank").alias("best"),
+                                      F.max("total_rank").alias("worst"))
+    median = exact_quantiles(ranked, "total_rank", [0.5], by=keys).select(
+        *keys, F.col("q")[0].cast("int").alias("median"))
+    return stats.join(median, [stats[k].eqNullSafe(median[k]) for k in keys]).select(
+        *[stats[k] for k in keys], "funds", "best", "median", "worst")
+
+
+# Spread of total_rank per day and category code.
+FUND_CATEGORY_RANK_SPREAD_SQL = f"""
+WITH r AS ({_ranking_sql(keep="category_code")}),
+o AS (SELECT *, row_number() OVER (PARTITION BY as_of, category_code ORDER BY total_rank) AS pos,
+             count(*) OVER (PARTITION BY as_of, category_code) AS n FROM r)
+SELECT as_of, category_code, max(n) AS funds, min(total_rank) AS best,
+       CAST(min(total_rank) FILTER (WHERE pos >= ceil(0.5 * n)) AS INTEGER) AS median, max(total_rank) AS worst
+FROM o GROUP BY as_of, category_code"""
