@@ -10,7 +10,7 @@ from portico.operators import recommend as rec
 from portico.operators.models import converged_kmeans
 from portico.operators.ranking import global_row_number
 from portico.operators.sampling import hash_split_label
-from portico.session import scratch_path
+from portico.session import ensure_checkpoint_dir, scratch_path
 from portico.tables import read_table
 
 VECTOR_DIM = 25
@@ -139,7 +139,12 @@ def _items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_products(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    return rec.similar_items(_items(spark, data_dir), n)
+    """Ten most similar products per product within its main category."""
+    ensure_checkpoint_dir(spark)
+    # The item table feeds block sizing, queries, candidates and titles; a
+    # reliable checkpoint computes the merge and catalog joins once.
+    items = _items(spark, data_dir).checkpoint(eager=True)
+    return rec.similar_items(items, n)
 
 
 def product_cosine_scores(spark: SparkSession, data_dir: str, asin: str | None = None,
