@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portico.llm import decontamination, exact_dedup, language, packing, url_filter
+from portico.llm import decontamination, exact_dedup, language, packing, personal_data, url_filter
+from portico.session import ensure_checkpoint_dir
 from portico.tables import read_table
 
 URL_RULES = [url_filter.Rule("allow", "org/"), url_filter.Rule("block", "example.org/es/"),
@@ -47,3 +48,18 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL may be crawled, by house rules or by likeness to ruled URLs."""
     return url_filter.judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES).drop("url")
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts per kind and all places."""
+    ensure_checkpoint_dir(spark)
+    found = personal_data.find_personal_data(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *[count(k) for k in personal_data.KINDS],
+                        F.sha2(listed("base_spans"), 256).alias("base_sha256"), listed("spans").alias("spans"))
