@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portico.llm import decontamination, exact_dedup, language, packing, personal_data, url_filter
+from portico.llm import decontamination, exact_dedup, jaccard_join, language, packing, personal_data, url_filter
 from portico.session import ensure_checkpoint_dir
 from portico.tables import read_table
 
@@ -63,3 +63,9 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return found.select("doc_id", *[count(k) for k in personal_data.KINDS],
                         F.sha2(listed("base_spans"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents linked by a shingle similarity of 0.75 or more."""
+    ensure_checkpoint_dir(spark)
+    return jaccard_join.link_documents(read_table(spark, data_dir, "documents"))
