@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portico.llm import decontamination, exact_dedup, jaccard_join, language, packing, personal_data, url_filter
+from portico.llm import decontamination, exact_dedup, jaccard_join, language, packing, personal_data, repeated_passages, url_filter
 from portico.session import ensure_checkpoint_dir
 from portico.tables import read_table
 
@@ -69,3 +69,9 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents linked by a shingle similarity of 0.75 or more."""
     ensure_checkpoint_dir(spark)
     return jaccard_join.link_documents(read_table(spark, data_dir, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages that occur earlier."""
+    return repeated_passages.remove_repeated(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
