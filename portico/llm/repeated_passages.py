@@ -122,9 +122,10 @@ def remove_repeated(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         runs = np.concatenate(runs)
         order = np.lexsort((docs, runs))
         after = np.concatenate([[False], runs[order][1:] == runs[order][:-1]])
-        lost = order[after]
+        lost = np.sort(order[after])  # in order of shard again
+        ends = np.searchsorted(source[lost], np.arange(1, len(table)))
         return pa.table({"shard": table.column("shard"), "runs": pa.array(
-            [runs[lost[source[lost] == i]].tobytes() for i in range(len(table))], pa.binary())})
+            [runs[part].tobytes() for part in np.split(lost, ends)], pa.binary())})
 
     def clean(docs: pa.Table, seen: pa.Table) -> pa.Table:
         table, words, runs = ordered(docs)
@@ -135,9 +136,8 @@ def remove_repeated(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         again = np.ones(len(own), bool)
         again[first] = False
         again |= np.isin(own, known)
-        change = np.zeros(len(words.hashes) + 1, np.int64)
-        np.add.at(change, starts[again], 1)
-        np.add.at(change, starts[again] + window, -1)
+        size = len(words.hashes) + 1
+        change = np.bincount(starts[again], minlength=size) - np.bincount(starts[again] + window, minlength=size)
         gone = np.cumsum(change[:-1]) > 0
         kept = []
         for value, a, b in zip(table.column("text"), words.first[:-1], words.first[1:]):
