@@ -54,12 +54,17 @@ def shared_phrases(sharded: DataFrame, phrases: Callable[[pa.Table], np.ndarray]
                          "once": pa.array(once, pa.binary()), "more": pa.array(more, pa.binary())})
 
     def answer(table: pa.Table) -> pa.Table:
-        once = [np.frombuffer(x.as_py(), np.uint32) for x in table.column("once")]
-        more = [np.frombuffer(x.as_py(), np.uint32) for x in table.column("more")]
-        keys, counts = np.unique(np.concatenate([*(np.unique(np.concatenate(x)) for x in zip(once, more)), *more]),
-                                 return_counts=True)
-        shared = keys[counts > 1]
-        own = [np.intersect1d(np.concatenate(x), shared).astype(np.uint32).tobytes() for x in zip(once, more)]
+        parts = [np.frombuffer(x.as_py(), np.uint32) for c in ("once", "more") for x in table.column(c)]
+        keys = np.concatenate(parts)
+        order = np.argsort(keys, kind="stable")
+        same = keys[order][1:] == keys[order][:-1]
+        shared = np.zeros(len(keys), bool)
+        shared[order[1:][same]] = True
+        shared[order[:-1][same]] = True
+        shared[sum(map(len, parts[:len(table)])):] = True  # more than once in one shard
+        ends = np.cumsum([len(p) for p in parts])
+        found = [p[f] for p, f in zip(parts, np.split(shared, ends[:-1]))]
+        own = [np.concatenate(x).tobytes() for x in zip(found[:len(table)], found[len(table):])]
         return pa.table({"shard": table.column("shard"), "cell": table.column("cell"), "keys": pa.array(own, pa.binary())})
 
     return (sharded.groupBy("shard").applyInArrow(send, PHRASES)
