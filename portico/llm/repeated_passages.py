@@ -54,16 +54,20 @@ def locate_phrases(words: Words, places: np.ndarray, length: int) -> np.ndarray:
         return found
     _, numbers = np.unique(words.hashes, return_inverse=True)
     # a number of its own after each document keeps phrases from running on
-    text = np.insert(numbers + 1, words.first[1:-1], 0)
+    numbers = np.insert(numbers + 1, words.first[1:-1], 0)
     shift = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
-    stream = tuple(text.tolist())
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS, ahocorasick.KEY_SEQUENCE)
+    # Each number is written as three letters from three alphabets: a state of
+    # the automaton searches its next letters one by one, so they must be few.
+    base = int(np.ceil((int(numbers.max()) + 1) ** (1 / 3))) + 1
+    letters = np.stack([numbers // base**2, numbers // base % base + base, numbers % base + 2 * base], 1) + 1
+    stream = letters.astype("<u4").tobytes().decode("utf-32-le")
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
     for place in (places + shift[places]).tolist():
-        automaton.add_word(stream[place:place + length], 1)
+        automaton.add_word(stream[3 * place:3 * (place + length)], 1)
     automaton.make_automaton()
     ends = np.fromiter((end for end, _ in automaton.iter(stream)), np.int64)
-    hit = np.zeros(len(text), bool)
-    hit[ends - length + 1] = True
+    hit = np.zeros(len(numbers), bool)
+    hit[ends // 3 - length + 1] = True
     return hit[np.arange(len(found)) + shift]
 
 
