@@ -57,3 +57,8 @@ def packaged_stop_words(language: str = "english") -> list[str] | None:
             if name in zf.namelist():
                 return [w for w in zf.read(name).decode("utf-8").splitlines() if w]
     return None
+
+
+def utf8_text(data: Column | str) -> Column:
+    """Bytes as text; null where they are no valid UTF-8, so one bad byte does not end a job."""
+    return F.try_validate_utf8((F.col(data) if isinstance(data, str) else data).cast("string"))

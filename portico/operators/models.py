@@ -38,7 +38,7 @@ def nearest_centre(features: Column, centres: Sequence[Sequence[float]]) -> Colu
 
 
 def converged_kmeans(df: DataFrame, features: str, k: int, seed: int = 1,
-                     max_rounds: int = 100, start: str = "kmeans") -> tuple[DataFrame, list[list[float]]]:
+                     max_rounds: int = 1000, start: str = "kmeans") -> tuple[DataFrame, list[list[float]]]:
     """k-means run to a fixed point: every row sits at its nearest centre and
     every centre is the mean of its members.
 
@@ -66,6 +66,8 @@ def converged_kmeans(df: DataFrame, features: str, k: int, seed: int = 1,
         centres = new
         if not moved:
             break
+    else:
+        raise RuntimeError(f"k-means did not converge within {max_rounds} rounds")
     table = F.array(*[F.array(*[F.lit(x) for x in c]) for c in centres])
     cluster = nearest_centre(F.col(features), centres)
     out = data.withColumn("cluster", cluster).withColumn(
@@ -251,7 +253,8 @@ def leaderboard(spark, train: DataFrame, test: DataFrame, names: Sequence[str],
 
 
 def binary_auc(pred: DataFrame, score_col: str = "probability") -> float:
-    return BinaryClassificationEvaluator(rawPredictionCol=score_col, metricName="areaUnderROC").evaluate(pred)
+    return BinaryClassificationEvaluator(rawPredictionCol=score_col, metricName="areaUnderROC",
+                                         numBins=0).evaluate(pred)
 
 
 def prediction_breakdown(pred: DataFrame) -> DataFrame:

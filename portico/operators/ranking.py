@@ -15,6 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from portico.session import ensure_checkpoint_dir
+
 DEFAULT_BUCKETS = 64
 # Bucket boundaries only balance the work; ranks stay exact whatever they are.
 SPLIT_ACCURACY = 1000
@@ -135,9 +137,12 @@ def global_row_number(df: DataFrame, order: Sequence[Column], rank_col: str = "r
     The frame is range-partitioned and sorted by Spark (balanced by sampled
     boundaries of the whole key, so ties on leading keys are split too); each
     range partition is numbered locally and shifted by the sizes of the
-    partitions before it, a table with one row per partition.
+    partitions before it, a table with one row per partition. The sorted rows
+    are checkpointed with their partition, since a second sort could cut them
+    elsewhere.
     """
-    sorted_df = df.orderBy(*order).withColumn("_pid", F.spark_partition_id())
+    ensure_checkpoint_dir(df.sparkSession)
+    sorted_df = df.orderBy(*order).withColumn("_pid", F.spark_partition_id()).checkpoint()
     local = sorted_df.withColumn("_local", F.row_number().over(
         Window.partitionBy("_pid").orderBy(*order)))
     sizes = sorted_df.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))

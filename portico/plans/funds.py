@@ -428,3 +428,43 @@ o AS (SELECT *, row_number() OVER (PARTITION BY as_of, category_code ORDER BY to
 SELECT as_of, category_code, max(n) AS funds, min(total_rank) AS best,
        CAST(min(total_rank) FILTER (WHERE pos >= ceil(0.5 * n)) AS INTEGER) AS median, max(total_rank) AS worst
 FROM o GROUP BY as_of, category_code"""
+
+
+def fund_rank_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which each fund was ranked and the spread of its best rank a day."""
+    ranked = ops.fund_ranking(read_table(spark, data_dir, FUND_TABLE))
+    best = ranked.groupBy("link", "as_of").agg(F.min("total_rank").alias("total_rank"))
+    return best.groupBy("link").agg(F.count(F.lit(1)).alias("days_ranked"),
+                                    F.stddev_samp("total_rank").alias("total_rank_stddev"))
+
+
+# Ranked days and the sample standard deviation of the best rank per fund.
+FUND_RANK_STABILITY_SQL = f"""
+WITH r AS ({_ranking_sql()}), b AS (SELECT link, as_of, min(total_rank) AS total_rank FROM r GROUP BY ALL)
+SELECT link, count(*) AS days_ranked, stddev_samp(total_rank) AS total_rank_stddev FROM b GROUP BY link"""
+
+
+def fund_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which a fund's rating, risk and grades stayed the same.
+
+    The greatest state of a day counts, picked before rows are shuffled; the
+    windows run over one fund's days. Missing days end no period."""
+    state = F.struct("rating", F.regexp_replace("risk", r"^\s+|\s+$", "").alias("risk"), "risk_grade", "return_grade")
+    days = read_table(spark, data_dir, FUND_TABLE).groupBy("link", "as_of").agg(F.max(state).alias("state"))
+    order = Window.partitionBy("link").orderBy("as_of")
+    before = F.lag("state").over(order)
+    changes = days.withColumn("changed", before.isNull() | ~F.col("state").eqNullSafe(before)).where("changed")
+    return changes.select("link", F.col("as_of").alias("valid_from"), F.lead("as_of").over(order).alias("valid_to"),
+                          "state.*")
+
+
+# One row per fund and unbroken run of equal states.
+FUND_CHANGE_HISTORY_SQL = r"""
+WITH s AS (SELECT link, as_of, rating, regexp_replace(risk, '^\s+|\s+$', '', 'g') AS risk, risk_grade, return_grade
+           FROM fund_records),
+d AS (SELECT * FROM s QUALIFY row_number() OVER (PARTITION BY link, as_of
+      ORDER BY rating DESC, risk DESC, risk_grade DESC, return_grade DESC) = 1),
+c AS (SELECT *, lag((rating, risk, risk_grade, return_grade)) OVER (PARTITION BY link ORDER BY as_of)
+             IS DISTINCT FROM (rating, risk, risk_grade, return_grade) AS changed FROM d)
+SELECT link, as_of AS valid_from, lead(as_of) OVER (PARTITION BY link ORDER BY as_of) AS valid_to,
+       rating, risk, risk_grade, return_grade FROM c WHERE changed"""

@@ -92,10 +92,9 @@ def csv_round_trip(spark: SparkSession, df: DataFrame, path: str, files: int = 4
     """Write with a header in at most ``files`` files (overwriting, twice, so a
     rerun leaves one copy) and read back with inferred types, dropping
     malformed lines. Quotes inside values are doubled, as in standard CSV."""
-    opts = {"escape": '"'}
-    write_csv(df, path, files=files, options=opts)
-    write_csv(df, path, files=files, options=opts)
-    return read_csv(spark, path, header=True, infer=True, drop_malformed=True, options=opts)
+    write_csv(df, path, files=files)
+    write_csv(df, path, files=files)
+    return read_csv(spark, path, header=True, infer=True, drop_malformed=True)
 
 
 def passenger_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

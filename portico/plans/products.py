@@ -249,3 +249,20 @@ USER_VECTOR_SCORES_SQL = _ITEMS_SQL + f"""
 SELECT asin, CASE WHEN f IS NULL OR len(f) <> {VECTOR_DIM} THEN 0.0
   ELSE 1.0 / (1.0 + exp(-list_dot_product(f, CAST([{', '.join(['0.2'] * VECTOR_DIM)}] AS DOUBLE[])))) END AS score
 FROM items WHERE main_cat = 'Cooking'"""
+
+
+# 2026-03-01 00:00 UTC in epoch seconds, when the collection of ratings begins.
+SPAN_START = 1772323200
+
+
+def rating_late_arrivals(spark: SparkSession, data_dir: str, span_start: int = SPAN_START) -> DataFrame:
+    """Ratings dated before the collection span, per product and month (UTC)."""
+    late = read_table(spark, data_dir, "product_ratings").where(F.col("unixReviewTime") < span_start)
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("unixReviewTime") / 86400).cast("int"))
+    return late.groupBy("asin", F.trunc(day, "month").alias("month")).agg(F.count(F.lit(1)).alias("ratings"))
+
+
+# Late ratings per product and month.
+RATING_LATE_ARRIVALS_SQL = f"""
+SELECT asin, CAST(date_trunc('month', make_timestamp(unixReviewTime * 1000000)) AS DATE) AS month, count(*) AS ratings
+FROM product_ratings WHERE unixReviewTime < {SPAN_START} GROUP BY ALL"""

@@ -12,6 +12,14 @@ SNAPSHOT_FORMAT = "dd-MM-yyyy"
 SNAPSHOT_COLUMN = "snapshot"
 
 
+# Values come back as written: edge spaces and line breaks stay, quotes are doubled, and an empty
+# text is quoted while a null is not.
+CSV_WRITE = {"escape": '"', "nullValue": "", "emptyValue": '""',
+             "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+CSV_READ = {"escape": '"', "nullValue": "\x00", "emptyValue": "", "multiLine": "true",
+            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def write_csv(df: DataFrame, path: str, files: int | None = None, header: bool = True,
               options: dict[str, str] | None = None, keep_order: bool = False) -> None:
     """Overwrite ``path`` with CSV; ``files`` bounds the number of part files.
@@ -24,17 +32,18 @@ def write_csv(df: DataFrame, path: str, files: int | None = None, header: bool =
         out = df.coalesce(files) if keep_order else df.repartition(files)
     else:
         out = df
-    (out.write.mode("overwrite").option("header", str(header).lower())
-     .option("nullValue", "").option("emptyValue", '""').options(**(options or {})).csv(path))
+    out.write.mode("overwrite").option("header", str(header).lower()).options(**{**CSV_WRITE, **(options or {})}).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, header: bool = True, infer: bool = True,
-             drop_malformed: bool = True, schema: T.StructType | str | None = None,
+             drop_malformed: bool = False, schema: T.StructType | str | None = None,
              options: dict[str, str] | None = None) -> DataFrame:
+    """CSV as ``write_csv`` writes it. Malformed lines are kept with nulls unless
+    ``drop_malformed`` is set."""
     reader = spark.read.option("header", str(header).lower())
     reader = reader.option("mode", "DROPMALFORMED" if drop_malformed else "PERMISSIVE")
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", str(infer).lower())
-    return reader.options(**(options or {})).csv(path)
+    return reader.options(**{**CSV_READ, **(options or {})}).csv(path)
 
 
 def read_json_lines(spark: SparkSession, path: str | Sequence[str],
