@@ -34,13 +34,24 @@ RUN_BLOCKS = 8192
 
 
 class Automaton(NamedTuple):
-    """Transitions of one language: row = state, column = byte class. A
-    negative entry -s-1 ends a phrase and goes on in state s."""
+    """Transitions of one language, few enough to send to every task: ``edges``
+    has a row of states, one of byte classes and one of next states."""
 
     language: str
-    steps: np.ndarray
+    edges: np.ndarray
     scale: float
 
+    def table(self) -> np.ndarray:
+        """Next state by state and byte class, flattened. A negative entry -s-1
+        ends a phrase and goes on in state s."""
+        state, code, following = self.edges
+        restart = np.full(CLASSES, -1, np.int32)  # an unknown byte is a phrase of its own
+        begins = state == 0
+        restart[code[begins]] = -following[begins] - 1
+        steps = np.tile(restart, (following.max(initial=0) + 1, 1))
+        steps[state, code] = following
+        return steps.ravel()
+
 
 def fold_bytes(text: bytes) -> np.ndarray:
     """Class of each byte: 0 for anything but letters, 1-26 for a-z in either
@@ -86,17 +97,11 @@ def suffix_automaton(codes: np.ndarray) -> list[dict[int, int]]:
 
 
 def language_automaton(language: str, texts: list[str]) -> Automaton:
-    """Automaton of the joined texts as a table over all byte classes."""
+    """Automaton of the joined texts."""
     codes = fold_bytes("\n".join(texts).encode())
     steps = suffix_automaton(codes)
-    table = np.empty((len(steps), CLASSES), np.int32)
-    restart = np.full(CLASSES, -1, np.int32)  # an unknown byte is a phrase of its own
-    for c, s in steps[0].items():
-        restart[c] = -s - 1
-    table[:] = restart
-    for state, known in enumerate(steps):
-        table[state, list(known)] = list(known.values())
-    return Automaton(language, table.ravel(), float(np.log2(len(codes) + 2)))
+    edges = [(state, code, following) for state, known in enumerate(steps) for code, following in known.items()]
+    return Automaton(language, np.array(edges, np.int32).reshape(-1, 3).T.copy(), float(np.log2(len(codes) + 2)))
 
 
 def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
@@ -119,22 +124,22 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
     return [language_automaton(language, own) for language, own in texts.items()]
 
 
-def count_phrases(automaton: Automaton, blocks: np.ndarray) -> np.ndarray:
-    """Phrases in each column of ``blocks`` (place, block)."""
+def count_phrases(steps: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+    """Phrases in each column of ``blocks`` (place, block) by an automaton's table."""
     state = np.zeros(blocks.shape[1], np.int32)
     phrases = np.zeros(blocks.shape[1], np.int32)
     for codes in blocks:
         state *= CLASSES
         state += codes
-        state = automaton.steps.take(state)
+        state = steps.take(state)
         ended = state >> 31  # -1 where a phrase ended
         phrases -= ended
         state ^= ended
     return phrases
 
 
-def cross_entropies(automata: list[Automaton], texts: pa.Array) -> np.ndarray:
-    """Bits per byte of each text (row) under each language (column).
+def cross_entropies(tables: list[np.ndarray], scales: list[float], texts: pa.Array) -> np.ndarray:
+    """Bits per byte of each text (row) under each automaton's table (column).
 
     Blocks are parsed separately. Short last blocks are filled with class 0,
     which costs every language alike.
@@ -147,16 +152,16 @@ def cross_entropies(automata: list[Automaton], texts: pa.Array) -> np.ndarray:
     nth = np.arange(len(owner)) - np.repeat(np.cumsum(per_text) - per_text, per_text)
     begin = offsets[:-1][owner] + nth * BLOCK
     length = np.minimum(sizes[owner] - nth * BLOCK, BLOCK)
-    total = np.zeros((len(sizes), len(automata)))
+    total = np.zeros((len(sizes), len(tables)))
     # blocks of like length go together, so that short ones need little filling
     order = np.argsort(length, kind="stable")
     for i in range(0, len(order), RUN_BLOCKS):
         part = order[i:i + RUN_BLOCKS]
         places = np.arange(length[part].max())[:, None]
         blocks = np.where(places < length[part], codes[begin[part] + places], 0)
-        for k, automaton in enumerate(automata):
-            total[:, k] += np.bincount(owner[part], count_phrases(automaton, blocks), len(sizes))
-    return total * [a.scale for a in automata] / np.maximum(sizes, 1)[:, None]
+        for k, steps in enumerate(tables):
+            total[:, k] += np.bincount(owner[part], count_phrases(steps, blocks), len(sizes))
+    return total * scales / np.maximum(sizes, 1)[:, None]
 
 
 def predict_language(docs: DataFrame, automata: list[Automaton], text: str = "text") -> DataFrame:
@@ -169,19 +174,20 @@ def predict_language(docs: DataFrame, automata: list[Automaton], text: str = "te
     ``docs`` with these names are replaced.
     """
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(sorted(automata))
+    shared = spark.sparkContext.broadcast(sorted(automata, key=lambda a: a.language))
     kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
     source = docs.select(*kept)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         models = shared.value
+        tables, scales = [a.table() for a in models], [a.scale for a in models]
         names = np.array([a.language for a in models] + [UNKNOWN], object)
         for batch in batches:
             texts = batch.column(batch.schema.names.index(text))
             lettered = pa.compute.fill_null(pa.compute.match_substring_regex(texts, r"\pL"), False)
             found, score = np.full(len(texts), len(models)), np.zeros(len(texts))
             if models and len(texts):
-                bits = cross_entropies(models, texts)
+                bits = cross_entropies(tables, scales, texts)
                 rows, found = np.arange(len(texts)), bits.argmin(1)
                 least = bits[rows, found]
                 bits[rows, found] = np.inf
