@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -37,16 +37,23 @@ PIECES = ("doc_id long, start long, length long, doc_tokens long, sequence_id lo
 
 @lru_cache(maxsize=2)
 def load_encoding(path: str) -> tiktoken.Encoding:
-    """Encoding of a byte-level BPE vocabulary stored as a tokenizer JSON file."""
+    """Encoding of a byte-level BPE vocabulary stored as a tokenizer JSON file.
+
+    Its added tokens are single tokens wherever their text occurs. Those that take
+    in spaces or must stand alone as words are refused.
+    """
     with open(path, encoding="utf-8") as file:
         spec = json.load(file)
-    special = {t["content"] for t in spec.get("added_tokens", [])}
+    added = spec.get("added_tokens", [])
+    if any(t.get("lstrip") or t.get("rstrip") or t.get("single_word") or " " in t["content"] for t in added):
+        raise ValueError(f"{path} has added tokens that depend on the text around them")
+    special = {t["content"]: t["id"] for t in added}
     visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
     hidden = [b for b in range(256) if b not in visible]
     byte = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
     ranks = {bytes(byte[c] for c in token): i for token, i in spec["model"]["vocab"].items()
              if token not in special}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
 def text_parts(text: str) -> Iterator[str]:
@@ -63,7 +70,9 @@ def text_parts(text: str) -> Iterator[str]:
 
 def encode_text(encoding: tiktoken.Encoding, text: str | None, end_id: int) -> np.ndarray:
     """Token ids of a text (null: none) followed by ``end_id``, as uint32."""
-    parts = [encoding.encode_ordinary(p) for p in text_parts(text)] if text else []
+    added = bool(text) and any(t in text for t in encoding.special_tokens_set)
+    encode = partial(encoding.encode, allowed_special="all") if added else encoding.encode_ordinary
+    parts = [encode(p) for p in text_parts(text)] if text else []
     return np.concatenate([*(np.array(p, np.uint32) for p in parts), np.array([end_id], np.uint32)])
 
 

@@ -34,7 +34,8 @@ def odd_texts() -> list[str | None]:
     near[60] = "changed"
     return [None, "", " \n\t", "one", "One", "a b c d", " ".join(base), " ".join(base).upper(), " ".join(near),
             " ".join(prose(3, 50) + passage), " ".join(passage + prose(4, 50)), " ".join(passage * 3),
-            " ".join(prose(5, 20000)), "é ü \x85 ß ｆ", "a " * 300, "same same", "same same", "x" * 5000]
+            " ".join(prose(5, 20000)), "é ü \x85 ß ｆ", "a " * 300, "same same", "same same", "x" * 5000,
+            "one <|endoftext|> two  <|endoftext|><|endoftext|>\n"]
 
 
 @pytest.fixture(scope="module")
@@ -143,7 +144,6 @@ def test_decontamination(spark, docs, nothing):
 def test_packing_round_trip(docs, nothing):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
     pieces = packing.pack_documents(docs, path).collect()
     whole: dict[int, bytes] = {}
     for p in sorted(pieces, key=lambda p: (p.doc_id, p.start)):
