@@ -108,16 +108,18 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
                   docs_per_language: int = SAMPLE_DOCS, chars_per_doc: int = SAMPLE_CHARS) -> list[Automaton]:
     """Automata for every language label, from a bounded sample.
 
-    Per language the sample holds at most ``docs_per_language`` texts, those
-    with the smallest hashes, and ``chars_per_doc`` characters of each; this
+    Per language the sample holds at most ``docs_per_language`` different texts,
+    those with the smallest hashes, and ``chars_per_doc`` characters of each; this
     is the only part of the job that does not read everything. Rows without
     text or label are left out.
     """
     rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    sample = (rows.withColumn("text", F.substring("text", 1, chars_per_doc))
-              .withColumn("n", F.row_number().over(order)).where(F.col("n") <= docs_per_language).collect())
+    rows = rows.withColumn("text", F.substring("text", 1, chars_per_doc)).withColumn("hash", F.xxhash64("text"))
+    order = Window.partitionBy("lang").orderBy("hash")
+    chosen = (rows.select("lang", "hash").distinct().withColumn("n", F.row_number().over(order))
+              .where(F.col("n") <= docs_per_language))
+    sample = rows.join(F.broadcast(chosen), ["lang", "hash"]).groupBy("lang", "n").agg(F.min("text").alias("text")).collect()
     texts: dict[str, list[str]] = {}
     for row in sorted(sample, key=lambda r: (r.lang, r.n)):
         texts.setdefault(row.lang, []).append(row.text)
