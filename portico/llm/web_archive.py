@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import io
 import re
 import uuid
 from collections.abc import Iterator
@@ -20,10 +21,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Fields of a header line by archive version.
-ARC_FIELDS = {
-    1: ("url", "ip", "date", "type", "length"),
-    2: ("url", "ip", "date", "type", "status", "checksum", "location", "offset", "filename", "length"),
+# Header line by archive version. URLs and content types may contain spaces. Version 2 has status,
+# checksum, location, offset and file name before the length.
+ARC_HEADERS = {
+    version: re.compile(r"(?P<url>.*) (?P<ip>\S+) (?P<date>\d+|-) (?P<type>\S.*)" + more + r" (?P<length>\d+)")
+    for version, more in ((1, ""), (2, r" \S+ \S+ \S+ \S+ \S+"))
 }
 RECORDS = ("record_id string, target_uri string, ip string, date string, content_type string, truncated boolean, "
            "payload_bytes long, payload_digest string, payload binary")
@@ -38,25 +40,44 @@ def sha1_base32(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
+def unzipped(content: bytes) -> bytes:
+    """The content of all gzip members, as far as the last one goes; other content as it is."""
+    if not content.startswith(b"\x1f\x8b"):
+        return content
+    parts = []
+    with gzip.open(io.BytesIO(content)) as file:
+        try:
+            while part := file.read1(1 << 20):
+                parts.append(part)
+        except EOFError:  # cut short, like the payload of its last record
+            pass
+    return b"".join(parts)
+
+
 def arc_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes, bool]]:
     """Header fields, payload and whether the payload is cut short, of every
-    record but the version block. A line that is no header is passed over."""
-    fields, at = ARC_FIELDS[1], 0
+    record but the version block. Archives may be compressed. Anything but a
+    header or an empty line between records is an error, since records would be lost;
+    only a header that the end of the archive cuts is passed over."""
+    content = unzipped(content)
+    header, at = ARC_HEADERS[1], 0
     while at < len(content):
         end = content.find(b"\n", at)
         end = len(content) if end < 0 else end
-        values = content[at:end].decode("utf-8", "replace").rstrip("\r").split(" ")
-        at = end + 1
-        if values[0].startswith("filedesc://") and values[-1].isdigit():
-            block = content[at:at + int(values[-1])]
+        line = content[at:end].decode("utf-8", "replace").rstrip("\r")
+        begin, at = at, end + 1
+        if line.startswith("filedesc://") and line.split(" ")[-1].isdigit():
+            block = content[at:at + int(line.split(" ")[-1])]
             version = re.match(rb"\s*(\d+) ", block)
-            fields = ARC_FIELDS.get(int(version[1]) if version else 1, ARC_FIELDS[1])
+            header = ARC_HEADERS.get(int(version[1]) if version else 1, ARC_HEADERS[1])
             at += len(block)
-        elif len(values) == len(fields) and values[-1].isdigit():
-            length = int(values[-1])
+        elif values := header.fullmatch(line):
+            length = int(values["length"])
             payload = content[at:at + length]
-            yield dict(zip(fields, values)), payload, len(payload) < length
+            yield values.groupdict(), payload, len(payload) < length
             at += length
+        elif line.strip() and end < len(content):
+            raise ValueError(f"no archive header at byte {begin}: {line[:200]!r}")
 
 
 def warc_date(arc_date: str) -> str:
