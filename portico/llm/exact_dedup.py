@@ -47,7 +47,8 @@ def mark_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     """``docs`` with ``text_sha256``, ``keep_id``, ``group_size`` and ``kept``.
 
     The row with the largest id of equal texts is kept. Rows that repeat that
-    id as well as the text are equal in every respect and all count as kept.
+    id as well as the text all count as kept; with an id of its own for every row
+    (a struct will do), exactly one row per text is.
     Columns of ``docs`` with these names are replaced.
     """
     names = ("text_sha256", "keep_id", "group_size", "kept")
