@@ -1,10 +1,10 @@
 """Personal data in free text: fixed patterns, then contexts learned from them.
 
 Fixed patterns find e-mail and IP addresses, card and phone numbers. These are
-the seeds. Tokens that look like identifiers are instances, and the word before
-one with the token's shape is a lexical pattern. Patterns and instances score
-each other in turns; what a trusted pattern surrounds is personal data too,
-even where no fixed pattern fits it.
+the seeds. Numbers, also in groups, and other tokens with a digit or ``@`` are
+instances; the word before one and its class (number, address or mixed) are a
+lexical pattern. Patterns and instances score each other in turns; what a trusted
+pattern introduces is personal data too, even where no fixed pattern fits it.
 """
 
 from __future__ import annotations
@@ -25,7 +25,11 @@ PATTERNS = {
 }
 # Cheap tests that any text with a match passes.
 HINTS = {"email": r"@[A-Za-z0-9-]", "ip": r"[0-9]\.[0-9]++\.[0-9]", "card": r"[0-9](?:[\x20-]?[0-9]){12}", "phone": r"\+[0-9]"}
-TOKEN = r"(?:(?<![^\s])|\G)[^\s0-9@]*+[0-9@]\S*+"
+# A number with its groups, else all up to the next space. Punctuation around it is cut off later.
+TOKEN = (r"(?:(?<![^\s])|\G)[^\s\p{L}0-9@]*+(?:[0-9](?:[\x20()./-]{0,3}+[0-9])*+(?![^\s\p{P}\p{S}]|[@_])"
+         r"|[^\s0-9@]*+[0-9@]\S*+)")
+CORE = r"(?s)[+(]*[\p{L}0-9@](?:.*[\p{L}0-9@])?"
+LEAST_CHARS = 6  # shorter numbers and tokens tell nobody apart
 ROUNDS = 3
 TRUST = 0.8  # share of a pattern's instances that are known for it to be trusted
 SUPPORT = 5  # different known instances that a trusted pattern needs
@@ -80,18 +84,21 @@ def pattern_spans(text: Column, kind: str) -> Column:
 
 
 def identifier_tokens(text: Column) -> Column:
-    """Tokens with a digit or ``@``: place, shape and the word before."""
-    kind = "array<struct<start:int,end:int,context:string,value:string>>"
+    """Numbers and tokens with a digit or ``@``: place, class with the word before, and a hash."""
+    kind = "array<struct<start:int,end:int,context:string,value:bigint>>"
 
     def step(state: Column, match: Column) -> Column:
-        start = state["at"] + F.length(match["gap"])
-        end = start + F.length(match["value"])
+        begin = state["at"] + F.length(match["gap"])
         before = F.lower(F.regexp_extract(F.right(match["gap"], F.lit(30)), r"(\S+)\s+$", 1))
-        shape = F.regexp_replace(F.regexp_replace(match["value"], r"\p{L}+", "a"), "[0-9]", "9")
-        token = F.struct(start.alias("start"), end.alias("end"), F.concat_ws(" ", before, shape).alias("context"),
-                         match["value"].alias("value"))
-        return F.struct(end.alias("at"), F.when(F.length(match["value"]).between(6, 64), F.concat(
-            state["tokens"], F.array(token))).otherwise(state["tokens"]).alias("tokens"))
+
+        def token(core: Column) -> Column:
+            start = begin + F.instr(match["value"], core) - 1
+            group = F.when(core.contains("@"), "@").when(core.rlike(r"\p{L}"), "a9").otherwise("9")
+            return F.struct(start.alias("start"), (start + F.length(core)).alias("end"),
+                            F.concat_ws(" ", before, group).alias("context"), F.xxhash64(core).alias("value"))
+        found = F.transform(F.filter(F.array(F.regexp_extract(match["value"], CORE, 0)),
+                                     lambda core: F.length(core) >= LEAST_CHARS), token)
+        return F.struct((begin + F.length(match["value"])).alias("at"), F.concat(state["tokens"], found).alias("tokens"))
 
     begin = F.struct(F.lit(0).alias("at"), F.array().cast(kind).alias("tokens"))
     return F.when(text.rlike("[0-9@]"), F.aggregate(
