@@ -1,10 +1,10 @@
 """Hierarchical packing of tokenised documents into context windows.
 
 Every document is routed to a tier by its length. Whole long windows come
-first; what remains is packed tier by tier, and a gap in a long window is
-filled from the shorter tiers, cutting a document where the window ends. So
-all windows but the last few of a batch are full. The last ones take
-power-of-two lengths, which need no padding, down to the shortest tier.
+first; what remains is packed tier by tier into sequences of the tier's own
+length, and a gap is filled from the shorter tiers, cutting a document where the
+sequence ends. So all sequences but the last few of a batch are full. The last
+ones take power-of-two lengths, which need no padding, down to the shortest tier.
 
 Packing happens inside the tasks that tokenise, on one Arrow batch of
 documents at a time: nothing is shuffled, and a batch leaves at most one window
@@ -81,24 +81,28 @@ def pack_lengths(lengths: Sequence[int], window: int, shortest: int) -> list[tup
 
     Tiers are ``shortest``, twice that, and so on up to ``window``. A document
     first fills whole windows; its rest belongs to the shortest tier that
-    holds it. Windows open with the largest rests and are filled from the
-    longest tier that still fits, then from the next one, which is cut.
+    holds it and opens a sequence of that length, longest tiers first. The gap is
+    filled from the longest tier that still fits, then from the shortest one left,
+    which is cut; what is cut off belongs to the tier of its own length.
     """
     pieces, sequence = [], 0
     tiers: dict[int, list[tuple[int, int, int]]] = {}
+
+    def route(doc: int, start: int, length: int) -> None:
+        tier = shortest
+        while tier < length:
+            tier *= 2
+        tiers.setdefault(tier, []).append((doc, start, length))
     for doc, total in enumerate(lengths):
         start = 0
         while total - start >= window:
             pieces.append((doc, start, window, sequence, 0))
             start, sequence = start + window, sequence + 1
         if total > start:
-            tier = shortest
-            while tier < total - start:
-                tier *= 2
-            tiers.setdefault(tier, []).append((doc, start, total - start))
+            route(doc, start, total - start)
     left = sum(length for rests in tiers.values() for _, _, length in rests)
     while left:
-        size = window
+        size = max(tiers)
         while size > left and size > shortest:
             size //= 2
         offset = 0
@@ -108,10 +112,10 @@ def pack_lengths(lengths: Sequence[int], window: int, shortest: int) -> list[tup
             doc, start, length = tiers[tier].pop()
             taken = min(length, room)
             pieces.append((doc, start, taken, sequence, offset))
-            if taken < length:
-                tiers[tier].append((doc, start + taken, length - taken))
-            elif not tiers[tier]:
+            if not tiers[tier]:
                 del tiers[tier]
+            if taken < length:
+                route(doc, start + taken, length - taken)
             offset, left = offset + taken, left - taken
         sequence += 1
     return pieces
