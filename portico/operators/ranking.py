@@ -132,22 +132,21 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
 
 
 def global_row_number(df: DataFrame, order: Sequence[Column], rank_col: str = "row_number") -> DataFrame:
-    """Row numbers 1..n in a total order (the order must be unique per row).
+    """Row numbers 1..n (long) in a total order; rows that tie must be alike.
 
     The frame is range-partitioned and sorted by Spark (balanced by sampled
-    boundaries of the whole key, so ties on leading keys are split too); each
-    range partition is numbered locally and shifted by the sizes of the
-    partitions before it, a table with one row per partition. The sorted rows
-    are checkpointed with their partition, since a second sort could cut them
-    elsewhere.
+    boundaries of the whole key, so ties on leading keys are split too) and
+    checkpointed, since a second sort could cut it elsewhere. A row's number is
+    its place in its partition plus the sizes of the partitions before it, a
+    table with one row per partition.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    sorted_df = df.orderBy(*order).withColumn("_pid", F.spark_partition_id()).checkpoint()
-    local = sorted_df.withColumn("_local", F.row_number().over(
-        Window.partitionBy("_pid").orderBy(*order)))
-    sizes = sorted_df.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(
-        Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    return (local.join(F.broadcast(offsets.select("_pid", "_offset")), "_pid")
-            .withColumn(rank_col, (F.col("_offset") + F.col("_local")).cast("int"))
-            .drop("_pid", "_local", "_offset"))
+    place = F.monotonically_increasing_id()  # partition number, then 33 bits of place
+    placed = df.orderBy(*order).checkpoint().withColumn("_place", place)
+    local = placed.select(*df.columns, F.shiftright("_place", 33).alias("_pid"),
+                          F.col("_place").bitwiseAND((1 << 33) - 1).alias("_local"))
+    sizes = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(
+        Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
+    return (local.join(F.broadcast(offsets), "_pid")
+            .select(*df.columns, (F.col("_offset") + F.col("_local") + 1).alias(rank_col)))

@@ -81,7 +81,8 @@ FROM product_ratings WHERE asin IS NOT NULL AND overall IS NOT NULL GROUP BY asi
 def top_rated_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product numbered by rating count, then mean rating, then asin."""
     s = _summary(spark, data_dir).select("asin", "ratings", "mean_rating")
-    return global_row_number(s, [F.col("ratings").desc(), F.col("mean_rating").desc(), F.col("asin").asc()])
+    numbered = global_row_number(s, [F.col("ratings").desc(), F.col("mean_rating").desc(), F.col("asin").asc()])
+    return numbered.withColumn("row_number", F.col("row_number").cast("int"))
 
 
 TOP_RATED_PRODUCTS_SQL = """
