@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portico.llm import decontamination, exact_dedup, jaccard_join, language, packing, personal_data, repeated_passages, url_filter
+from portico.llm import (decontamination, exact_dedup, jaccard_join, language, merkle, packing, personal_data,
+                         repeated_passages, simhash, url_filter, whitening)
 from portico.session import ensure_checkpoint_dir
 from portico.tables import read_table
 
@@ -75,3 +76,38 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages that occur earlier."""
     return repeated_passages.remove_repeated(read_table(spark, data_dir, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whitened coordinates of every embedding, one row per vector and component.
+
+    ``deviation`` is null where it exceeds a long.
+    """
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit_whitening(vectors)
+    whitened = whitening.whiten(vectors, model)
+    error = whitening.identity_error(whitened, model)
+    explained = F.array(*[F.lit(float(e)) for e in model.explained]).cast("array<double>")
+    return whitened.select(
+        "vec_id", F.lit(model.n).cast("long").alias("n"), F.expr("try_cast(deviation as long)").alias("deviation"),
+        F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "whitened",
+        explained[F.col("place")].alias("explained"), F.lit(error).alias("identity_error"))
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle leaf, roots and proof of every document, and whether the document
+    still leads to the root after half of them lost their line breaks."""
+    docs = read_table(spark, data_dir, "documents")
+    joined = F.when(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, F.translate("text", "\n", "")).otherwise(F.col("text"))
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    manifest = merkle.dataset_manifest(docs, merkle.record_digest(*fields, "text"), merkle.record_digest(*fields, joined))
+    siblings = F.translate("proof", "/*", "")
+    return manifest.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
+                           "folded_root", "verified")
+
+
+def similar_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprint of every document and the group it is linked with."""
+    linked = simhash.link_documents(read_table(spark, data_dir, "documents"))
+    return linked.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
