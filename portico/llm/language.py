@@ -50,6 +50,7 @@ class Automaton(NamedTuple):
         restart[code[begins]] = -following[begins] - 1
         steps = np.tile(restart, (following.max(initial=0) + 1, 1))
         steps[state, code] = following
+        steps[:, FILLING] = np.arange(len(steps))
         return steps.ravel()
 
 
@@ -64,7 +65,8 @@ _FOLD[97:123] = _FOLD[65:91] = np.arange(1, 27)
 _FOLD[128:192] = np.arange(27, 91)
 _FOLD[192:224] = np.arange(91, 123)
 _FOLD[224:256] = 123
-CLASSES = 124
+FILLING = 124  # class of the places after the end of a text: they change no state and end no phrase
+CLASSES = 125
 
 
 def suffix_automaton(codes: np.ndarray) -> list[dict[int, int]]:
@@ -143,8 +145,7 @@ def count_phrases(steps: np.ndarray, blocks: np.ndarray) -> np.ndarray:
 def cross_entropies(tables: list[np.ndarray], scales: list[float], texts: pa.Array) -> np.ndarray:
     """Bits per byte of each text (row) under each automaton's table (column).
 
-    Blocks are parsed separately. Short last blocks are filled with class 0,
-    which costs every language alike.
+    Blocks are parsed separately, so a text gets the same values in any company.
     """
     data, offsets = text_bytes(texts)
     codes = np.append(_FOLD[data], np.zeros(BLOCK, np.uint8))
@@ -160,7 +161,7 @@ def cross_entropies(tables: list[np.ndarray], scales: list[float], texts: pa.Arr
     for i in range(0, len(order), RUN_BLOCKS):
         part = order[i:i + RUN_BLOCKS]
         places = np.arange(length[part].max())[:, None]
-        blocks = np.where(places < length[part], codes[begin[part] + places], 0)
+        blocks = np.where(places < length[part], codes[begin[part] + places], FILLING)
         for k, steps in enumerate(tables):
             total[:, k] += np.bincount(owner[part], count_phrases(steps, blocks), len(sizes))
     return total * scales / np.maximum(sizes, 1)[:, None]
