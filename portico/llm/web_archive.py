@@ -3,8 +3,11 @@
 An ARC file names its version in its first record; the version fixes the
 fields of every later header line, the last of which is the length of what
 follows. The same facts are written as WARC records, with identifiers, times,
-types and digests that any reader of the newer format understands. Spark
-converts, deduplicates, writes and reads whole folders of archives in parallel.
+types and digests that any reader of the newer format understands. A record of a
+web server's answer begins with its HTTP header; the payload is what follows, so
+that captures which differ only in their header are told to be the same. Spark
+converts, deduplicates, writes and reads whole folders of archives in parallel,
+and a task unpacks its archives record by record.
 """
 
 from __future__ import annotations
@@ -27,10 +30,13 @@ ARC_HEADERS = {
     version: re.compile(r"(?P<url>.*) (?P<ip>\S+) (?P<date>\d+|-) (?P<type>\S.*)" + more + r" (?P<length>\d+)")
     for version, more in ((1, ""), (2, r" \S+ \S+ \S+ \S+ \S+"))
 }
-RECORDS = ("record_id string, target_uri string, ip string, date string, content_type string, truncated boolean, "
-           "payload_bytes long, payload_digest string, payload binary")
+HTTP_HEADER = re.compile(rb"HTTP/\d.*?(\r?\n\r?\n|\Z)", re.DOTALL)
+HTTP_RESPONSE = "application/http; msgtype=response"
+RECORDS = ("record_id string, target_uri string, ip string, date string, content_type string, payload_type string, "
+           "truncated boolean, payload_bytes long, payload_digest string, http_header binary, payload binary")
 WARC_RECORDS = ("record_type string, record_id string, target_uri string, date string, content_type string, "
-                "payload_digest string, payload_bytes long, refers_to string, refers_to_uri string, payload binary")
+                "payload_type string, payload_digest string, payload_bytes long, refers_to string, "
+                "refers_to_uri string, http_header binary, payload binary")
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORDS_PER_FILE = 10_000
 ROWS_PER_BATCH = 500
@@ -40,44 +46,67 @@ def sha1_base32(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def unzipped(content: bytes) -> bytes:
-    """The content of all gzip members, as far as the last one goes; other content as it is."""
-    if not content.startswith(b"\x1f\x8b"):
-        return content
-    parts = []
-    with gzip.open(io.BytesIO(content)) as file:
-        try:
-            while part := file.read1(1 << 20):
-                parts.append(part)
-        except EOFError:  # cut short, like the payload of its last record
+class ByteStream:
+    """Content read on from the front; the members of compressed content are
+    unpacked as they are needed. Content that is cut short ends where it is cut."""
+
+    def __init__(self, content: bytes) -> None:
+        self._parts = self._unpacked(content) if content.startswith(b"\x1f\x8b") else iter([content])
+        self._held, self._at = b"", 0
+
+    @staticmethod
+    def _unpacked(content: bytes) -> Iterator[bytes]:
+        with gzip.open(io.BytesIO(content)) as file:
+            try:
+                while part := file.read1(1 << 20):
+                    yield part
+            except EOFError:
+                return
+
+    def _more(self) -> bool:
+        part = next(self._parts, b"")
+        self._held, self._at = self._held[self._at:] + part, 0
+        return bool(part)
+
+    def line(self) -> bytes:
+        """Up to and with the next line end; empty at the end of the content."""
+        while (end := self._held.find(b"\n", self._at)) < 0 and self._more():
             pass
-    return b"".join(parts)
+        return self.read(end + 1 - self._at if end >= 0 else len(self._held) - self._at)
+
+    def read(self, length: int) -> bytes:
+        parts, missing = [], length
+        while missing and (self._at < len(self._held) or self._more()):
+            parts.append(self._held[self._at:self._at + missing])
+            self._at += len(parts[-1])
+            missing -= len(parts[-1])
+        return b"".join(parts)
+
+
+def split_http(block: bytes) -> tuple[bytes, bytes]:
+    """HTTP header, with the empty line after it, and body; no header if the block
+    doesn't begin with a status line."""
+    header = HTTP_HEADER.match(block)
+    return (block[:header.end()], block[header.end():]) if header else (b"", block)
 
 
 def arc_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes, bool]]:
-    """Header fields, payload and whether the payload is cut short, of every
+    """Header fields, block and whether the block is cut short, of every
     record but the version block. Archives may be compressed. Anything but a
     header or an empty line between records is an error, since records would be lost;
     only a header that the end of the archive cuts is passed over."""
-    content = unzipped(content)
-    header, at = ARC_HEADERS[1], 0
-    while at < len(content):
-        end = content.find(b"\n", at)
-        end = len(content) if end < 0 else end
-        line = content[at:end].decode("utf-8", "replace").rstrip("\r")
-        begin, at = at, end + 1
+    stream, header = ByteStream(content), ARC_HEADERS[1]
+    while raw := stream.line():
+        line = raw.decode("utf-8", "replace").rstrip("\r\n")
         if line.startswith("filedesc://") and line.split(" ")[-1].isdigit():
-            block = content[at:at + int(line.split(" ")[-1])]
-            version = re.match(rb"\s*(\d+) ", block)
+            version = re.match(rb"\s*(\d+) ", stream.read(int(line.split(" ")[-1])))
             header = ARC_HEADERS.get(int(version[1]) if version else 1, ARC_HEADERS[1])
-            at += len(block)
         elif values := header.fullmatch(line):
             length = int(values["length"])
-            payload = content[at:at + length]
-            yield values.groupdict(), payload, len(payload) < length
-            at += length
-        elif line.strip() and end < len(content):
-            raise ValueError(f"no archive header at byte {begin}: {line[:200]!r}")
+            block = stream.read(length)
+            yield values.groupdict(), block, len(block) < length
+        elif line.strip() and raw.endswith(b"\n"):
+            raise ValueError(f"no archive header: {line[:200]!r}")
 
 
 def warc_date(arc_date: str) -> str:
@@ -94,7 +123,7 @@ def _batches(rows: Iterator[tuple], schema: str) -> Iterator[pa.RecordBatch]:
     size = 0
     for row in rows:
         part.append(row)
-        size += len(row[-1] or b"")
+        size += len(row[-1] or b"") + len(row[-2] or b"")
         if len(part) == ROWS_PER_BATCH or size > 1 << 25:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*part), types)], names=names)
             part, size = [], 0
@@ -106,18 +135,20 @@ def convert_archives(archives: DataFrame, content: str = "content") -> DataFrame
     """Records of ARC files (one per row, as Spark's binaryFile source reads them).
 
     The record id is a UUID made from URI, time and payload, so a rerun gives
-    the same one. A payload shorter than declared is kept and marked. A null or
-    empty archive has no records.
+    the same one. A block shorter than declared is kept and marked. ``content_type``
+    is that of the block, ``payload_type`` the one declared. A null or empty archive
+    has no records.
     """
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows():
             for batch in batches:
                 for archive in batch.column(0):
-                    for header, payload, cut in arc_records(archive.as_py() or b""):
+                    for header, block, cut in arc_records(archive.as_py() or b""):
+                        http, payload = split_http(block)
                         date, digest = warc_date(header["date"]), sha1_base32(payload)
                         record = uuid.uuid5(uuid.NAMESPACE_URL, f"{header['url']} {date} {digest}").urn
-                        yield (f"<{record}>", header["url"], header["ip"], date, header["type"], cut, len(payload),
-                               digest, payload)
+                        yield (f"<{record}>", header["url"], header["ip"], date, HTTP_RESPONSE if http else header["type"],
+                               header["type"], cut, len(payload), digest, http, payload)
         return _batches(rows(), RECORDS)
 
     return archives.select(F.col(content).cast("binary")).mapInArrow(convert, RECORDS)
@@ -128,7 +159,7 @@ def mark_revisits(records: DataFrame, newest: str | Column, min_bytes: int = 0)
 
     Of records with equal payloads of at least ``min_bytes`` bytes, the one with
     the greatest ``newest`` is a response and the others revisit it; their
-    payload becomes null. Ties go to the greatest record id.
+    payload becomes null, their HTTP header stays. Ties go to the greatest record id.
     """
     rows = records.withColumn("_order", F.struct((F.col(newest) if isinstance(newest, str) else newest).alias("newest"),
                                                  "record_id", "target_uri"))
@@ -144,12 +175,20 @@ def mark_revisits(records: DataFrame, newest: str | Column, min_bytes: int = 0)
 
 
 def write_warc(records: DataFrame, folder: str, records_per_file: int = RECORDS_PER_FILE) -> None:
-    """Write one gzip-compressed WARC file per task, or more beyond ``records_per_file``.
+    """Write one WARC file per task, or more beyond ``records_per_file``.
 
-    A record is a row of Spark's text writer and the blank lines between
-    records are its line separator, so the files are written, committed and
-    retried like any other Spark output.
+    Each record is a gzip member of its own, so that tools can jump to it. A member
+    is a row of Spark's text writer, and files are written, committed and retried
+    like any other Spark output. The writer ends rows with a zero byte: the last byte
+    of a member under 16 MB, which is left out before; after larger ones it is
+    padding, which gzip readers skip.
     """
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            members = (gzip.compress(b"".join(part.as_py() or b"" for part in row) + b"\r\n\r\n", 6, mtime=0)
+                       for row in zip(*batch.columns))
+            yield pa.RecordBatch.from_arrays([pa.array([m.removesuffix(b"\0") for m in members], pa.binary())], names=["value"])
+
     def line(name: str, value: Column) -> Column:
         return F.when(value.isNotNull(), F.concat(F.lit(name + ": "), value, F.lit("\r\n"))).otherwise("")
 
@@ -161,36 +200,40 @@ def write_warc(records: DataFrame, folder: str, records_per_file: int = RECORDS_
         line("WARC-Payload-Length", F.col("payload_bytes").cast("string")),
         line("WARC-Refers-To", F.col("refers_to")), line("WARC-Refers-To-Target-URI", F.col("refers_to_uri")),
         line("WARC-Profile", F.when(revisit, REVISIT_PROFILE)), line("WARC-Truncated", F.when(F.col("truncated"), "length")),
-        line("Content-Type", F.col("content_type")),
-        line("Content-Length", F.coalesce(F.octet_length("payload"), F.lit(0)).cast("string")), F.lit("\r\n"))
-    body = F.concat(F.encode(header, "UTF-8"), F.coalesce("payload", F.lit(b"")))
-    (records.select(body.cast("string").alias("value")).write.option("lineSep", "\r\n\r\n")
-     .option("compression", "gzip").option("maxRecordsPerFile", records_per_file).text(folder))
+        line("WARC-Identified-Payload-Type", F.col("payload_type")), line("Content-Type", F.col("content_type")),
+        line("Content-Length", (F.coalesce(F.octet_length("http_header"), F.lit(0))
+                                + F.coalesce(F.octet_length("payload"), F.lit(0))).cast("string")), F.lit("\r\n"))
+    members = records.select(F.encode(header, "UTF-8").alias("warc_header"), "http_header", "payload").mapInArrow(compress, "value binary")
+    (members.select(F.col("value").cast("string")).write.option("lineSep", "\0")
+     .option("maxRecordsPerFile", records_per_file).text(folder))
 
 
 def warc_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
     """Headers (names in lower case) and block of every record."""
-    at = 0
-    while (start := content.find(b"WARC/", at)) >= 0:
-        end = content.index(b"\r\n\r\n", start)
-        lines = content[start:end].decode("utf-8", "replace").split("\r\n")[1:]
-        header = {name.lower(): value for name, value in (x.split(": ", 1) for x in lines)}
-        at = end + 4 + int(header["content-length"])
-        yield header, content[end + 4:at]
-
-
-def read_warc(spark: SparkSession, folder: str) -> DataFrame:
-    """All records of the gzip-compressed WARC files in a folder, one task per few files."""
+    stream = ByteStream(content)
+    while line := stream.line():
+        if line.startswith(b"WARC/"):
+            header = {}
+            while line := stream.line().rstrip(b"\r\n"):
+                name, _, value = line.decode("utf-8", "replace").partition(":")
+                header[name.lower()] = value.strip()
+            yield header, stream.read(int(header["content-length"]))
+
+
+def read_warc(spark: SparkSession, folder: str, pattern: str = "part-*") -> DataFrame:
+    """All records of the WARC files in a folder, compressed or not, one task per few files."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows():
             for batch in batches:
                 for file in batch.column(0):
-                    for h, block in warc_records(gzip.decompress(file.as_py())):
-                        yield (h["warc-type"], h["warc-record-id"], h["warc-target-uri"], h["warc-date"],
-                               h.get("content-type"), h["warc-payload-digest"].removeprefix("sha1:"),
-                               int(h.get("warc-payload-length", len(block))), h.get("warc-refers-to"),
-                               h.get("warc-refers-to-target-uri"), block)
+                    for h, block in warc_records(file.as_py()):
+                        http, payload = split_http(block) if h.get("content-type", "").startswith("application/http") else (b"", block)
+                        yield (h["warc-type"], h["warc-record-id"], h.get("warc-target-uri"), h["warc-date"],
+                               h.get("content-type"), h.get("warc-identified-payload-type"),
+                               h.get("warc-payload-digest", "").removeprefix("sha1:") or None,
+                               int(h.get("warc-payload-length", len(payload))), h.get("warc-refers-to"),
+                               h.get("warc-refers-to-target-uri"), http, payload)
         return _batches(rows(), WARC_RECORDS)
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(folder)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
     return files.select("content").mapInArrow(read, WARC_RECORDS)
