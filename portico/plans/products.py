@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
+import logging
+from typing import NamedTuple
+
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from portico.functions.vectors import cosine_plus_one, sigmoid_dot
 from portico.operators import recommend as rec
 from portico.operators.models import converged_kmeans
 from portico.operators.ranking import global_row_number
 from portico.operators.sampling import hash_split_label
+from portico.operators.top_products import recommend_new
 from portico.session import ensure_checkpoint_dir, scratch_path
+from portico.sources.keyed_table import KeyedTable
 from portico.tables import read_table
 
+LOG = logging.getLogger(__name__)
 VECTOR_DIM = 25
 
 
@@ -135,6 +143,61 @@ SELECT asin, model_factor, model_version, model_timestamp FROM (
   FROM product_vectors WHERE asin IS NOT NULL) WHERE pick = 1"""
 
 
+CATALOG_SCHEMA = T.StructType([
+    *[T.StructField(c, T.StringType()) for c in ("asin", "title", "brand", "main_cat")],
+    T.StructField("image", T.ArrayType(T.StringType())), T.StructField("model_factor", T.ArrayType(T.FloatType())),
+    T.StructField("model_version", T.StringType()), T.StructField("model_timestamp", T.LongType()),
+])
+
+
+def merge_entries(rows: DataFrame) -> DataFrame:
+    """One catalog entry per asin: product details from the row that has them, model
+    fields, null or not, from the newest model."""
+    model = ["model_factor", "model_version", "model_timestamp"]
+    newest = F.max_by(F.struct(*model), F.struct("model_timestamp", "model_version"))
+    details = [F.max(c).alias(c) for c in ("title", "brand", "main_cat", "image")]
+    return rows.groupBy("asin").agg(*details, newest.alias("_m")).select("asin", "title", "brand", "main_cat", "image", "_m.*")
+
+
+def load_search_catalog(catalog: DataFrame, vectors: DataFrame, folder: str) -> KeyedTable:
+    """Product details as the first version of a catalog at ``folder``, then every
+    published set of model factors as one more, in order of time and model version.
+
+    A load rewrites only the parts of the catalog that it touches. Row counts
+    before and after each load are logged.
+    """
+    table = KeyedTable(catalog.sparkSession, folder, ["asin"], CATALOG_SCHEMA)
+    known = vectors.where("asin is not null")
+    loads = known.select("model_timestamp", "model_version").distinct().orderBy("model_timestamp", "model_version").collect()
+
+    def missing(df: DataFrame) -> DataFrame:
+        return df.select(*[F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                           for f in CATALOG_SCHEMA.fields])
+
+    table.merge(missing(catalog), merge_entries)
+    for at, version in loads:
+        table.merge(missing(known.where((F.col("model_timestamp") == at) & (F.col("model_version") == version))), merge_entries)
+    before = 0
+    for number, rows in table.counts():
+        LOG.info("catalog version %s: %s rows before, %s after", number, before, rows)
+        before = rows
+    return table
+
+
+def product_search_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog behind the similarity search after all of its loads."""
+    return load_search_catalog(_catalog(spark, data_dir), read_table(spark, data_dir, "product_vectors"),
+                               scratch_path(spark, "search-catalog")).read()
+
+
+# Product details with the newest model factors; either may be missing.
+PRODUCT_SEARCH_CATALOG_SQL = _CATALOG_SQL + """,
+v AS (SELECT asin, model_factor, model_version, model_timestamp FROM product_vectors WHERE asin IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY asin ORDER BY model_timestamp DESC, model_version DESC) = 1)
+SELECT coalesce(c.asin, v.asin) AS asin, title, brand, main_cat, image, model_factor, model_version, model_timestamp
+FROM catalog c FULL JOIN v ON c.asin = v.asin"""
+
+
 def _items(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec.catalog_vectors(_upserted(spark, data_dir), _catalog(spark, data_dir))
 
@@ -186,26 +249,53 @@ SELECT asin, title, brand, (SELECT count(*) FROM catalog WHERE brand = 'Norvale'
 FROM catalog WHERE brand = 'Norvale' ORDER BY asin LIMIT 10"""
 
 
+class Recommendations(NamedTuple):
+    """Products per reviewer, and how well the model behind them fits its ratings."""
+
+    rows: DataFrame
+    training_rmse: float
+
+
+def recommend_products(raw: DataFrame, n: int = 10) -> Recommendations:
+    """The ``n`` best unrated products of every reviewer in raw ratings, by one factor
+    model of them all: ``reviewerId``, ``rank``, ``asin`` and ``predicted_rating``."""
+    ensure_checkpoint_dir(raw.sparkSession)
+    ratings = rec.ingest_ratings(raw).select("reviewerId", "asin", "rating").checkpoint()
+    model, users, items = rec.fit_factors(ratings)
+    rmse = training_rmse(model, ratings, users, items)
+    rated = ratings.join(users, "reviewerId").join(items, "asin").select("user", "item")
+    best = recommend_new(model.userFactors.select(F.col("id").alias("user"), "features"),
+                         model.itemFactors.select(F.col("id").alias("item"), "features"), rated, n)
+    rows = best.join(users, "user").join(items, "item").select(
+        "reviewerId", "rank", "asin", F.col("score").alias("predicted_rating")).checkpoint()
+    users.unpersist(), items.unpersist()
+    return Recommendations(rows, rmse)
+
+
+def training_rmse(model: ALSModel, ratings: DataFrame, users: DataFrame, items: DataFrame) -> float:
+    """Root mean square error of a factor model on the ratings it was fitted on, also logged."""
+    rmse = rec.rmse(rec.predict_ratings(model, ratings, users, items)).first()["rmse"]
+    LOG.info("factor model: training RMSE %s", rmse)
+    return rmse
+
+
 def als_item_factors_publish(spark: SparkSession, data_dir: str, version: str = "als-v1") -> DataFrame:
-    """Fit the factor model on all ratings, publish item factors and upsert
-    them into a new version of the vector catalog. Returns the published rows."""
-    ratings = _ratings(spark, data_dir).cache()
+    """Fit the factor model on all ratings, log its training RMSE, publish item factors and
+    upsert them into a new version of the vector catalog. Returns the published rows."""
+    ensure_checkpoint_dir(spark)
+    ratings = _ratings(spark, data_dir).checkpoint()
     model, users, items = rec.fit_factors(ratings)
+    training_rmse(model, ratings, users, items)
     factors = rec.export_item_factors(model, items, version)
     root = scratch_path(spark, "item-factors")
     factors.write.mode("overwrite").parquet(f"{root}/factors")
+    users.unpersist(), items.unpersist()
     published = spark.read.parquet(f"{root}/factors")
     current = read_table(spark, data_dir, "product_vectors")
     rec.upsert_vectors(current, published).write.mode("overwrite").parquet(f"{root}/catalog")
     return published
 
 
-def als_training_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
-    ratings = _ratings(spark, data_dir).cache()
-    model, users, items = rec.fit_factors(ratings)
-    return rec.rmse(rec.predict_ratings(model, ratings, users, items))
-
-
 def als_rating_rmse(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Held-out evaluation: 80/20 split by hash of (reviewer, product); test
     pairs with an id unseen in training are dropped and counted."""

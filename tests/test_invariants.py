@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 import math
 
 import numpy as np
@@ -94,14 +95,15 @@ def test_regression_and_rules(spark, sf001):
     assert (check["source"][~ruled_rows] == "model").all()
 
 
-def test_als_invariants(spark, sf001):
-    published = products.als_item_factors_publish(spark, sf001).toPandas()
+def test_als_invariants(spark, sf001, caplog):
+    with caplog.at_level(logging.INFO, "portico"):
+        published = products.als_item_factors_publish(spark, sf001).toPandas()
     assert published["asin"].is_unique
     assert all(len(v) == 25 and min(v) >= 0 for v in published["model_factor"])
     assert published["model_timestamp"].nunique() == 1
-    rmse = products.als_training_rmse(spark, sf001).first()
+    [rmse] = [r.args[0] for r in caplog.records if "training RMSE" in r.msg]
     ratings = products.rating_ingest(spark, sf001).agg(F.stddev_pop("rating")).first()[0]
-    assert rmse.rmse < ratings
+    assert 0 < rmse < ratings
     split = {r.split: r for r in products.als_rating_rmse(spark, sf001).collect()}
     assert split["train"].cold_start == 0 and split["test"].rmse < 1.5
     assert split["train"].rmse <= split["test"].rmse + 0.05
