@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from portico.functions.numbers import zero_if_missing
 from portico.operators.cleaning import distinct_rows, fill_numeric_zero, flatten_structs
 from portico.operators.ranking import dense_rank_table
+from portico.session import ensure_checkpoint_dir
 
 # Trailing-return periods of the growth structs, shortest first.
 PERIODS = ["1y", "3y", "5y", "7y", "10y"]
@@ -104,11 +105,10 @@ def rank_flat(flat: DataFrame, by: Sequence[str] = ("as_of",),
     share, assets, Sharpe, alpha and mean + ascending dense ranks of expense
     ratio, beta and standard deviation, all within ``by`` (the day).
 
-    All eight criteria are ranked together in one long table of distinct
-    (day, criterion, value) entries (descending criteria negated), with
-    range-bucketed ranks so a large day spreads over many tasks. Rows are then
-    exploded to one entry per criterion, joined once to their ranks and summed;
-    identical rows are summed together and restored from their entry count.
+    The scored rows get a number and are stored once. Only number, day, criterion
+    and value are exploded, one narrow row per criterion (descending ones negated);
+    all are ranked together in range buckets, so a large day spreads over many tasks,
+    and the sums of ranks join the rows by number.
     """
     by, keep = list(by), [c for c in keep if c not in by]
     measures = {
@@ -119,26 +119,18 @@ def rank_flat(flat: DataFrame, by: Sequence[str] = ("as_of",),
     base = (growth_from_columns([F.col(f"fund_growth_{p}") for p in PERIODS],
                                 [F.col(f"cat_growth_{p}") for p in PERIODS])
             + risk_points("risk"))
-    scored = flat.select(*by, *keep, base.alias("_base"),
-                         *[zero_if_missing(src).alias(f"_m_{n}") for n, src in measures.items()])
+    ensure_checkpoint_dir(flat.sparkSession)
     criteria = DESCENDING_CRITERIA + ASCENDING_CRITERIA
-    entries = F.explode(F.array(*[
-        F.struct(F.lit(n).alias("criterion"),
-                 (-F.col(f"_m_{n}") if n in DESCENDING_CRITERIA else F.col(f"_m_{n}")).alias("value"))
-        for n in criteria])).alias("_e")
-    long = scored.select(*by, entries).select(*by, "_e.criterion", "_e.value")
-    ranks = dense_rank_table(long, "value", by + ["criterion"], rank_col="_rank")
-    keyed = scored.select("*", entries).select(*scored.columns, "_e.criterion", "_e.value")
-    # Identical rows meet in one group: every copy contributes one entry per
-    # criterion, so the group's entry count gives the number of copies.
-    summed = (keyed.join(ranks, on=by + ["criterion", "value"], how="inner")
-              .groupBy(*scored.columns)
-              .agg(F.sum("_rank").alias("_rank_sum"), F.count(F.lit(1)).alias("_entries")))
-    copies = (F.col("_entries") / len(criteria)).cast("int")
-    return summed.select(
-        *by, *keep, (F.col("_base") + F.col("_rank_sum") / copies).cast("int").alias("total_rank"),
-        F.explode(F.array_repeat(F.lit(0), copies)).alias("_copy"),
-    ).drop("_copy")
+    values = F.array(*[F.struct(F.lit(n).alias("criterion"), zero_if_missing(measures[n]).cast("double").alias("value"))
+                       for n in criteria])
+    signed = F.transform(values, lambda e: F.struct(e["criterion"], F.when(
+        e["criterion"].isin(DESCENDING_CRITERIA), -e["value"]).otherwise(e["value"]).alias("value")))
+    scored = flat.select(*by, *keep, base.alias("_base"), signed.alias("_values")).checkpoint().withColumn(
+        "_row", F.monotonically_increasing_id())
+    entries = scored.select("_row", *by, F.inline("_values"))
+    ranks = dense_rank_table(entries, "value", by + ["criterion"], rank_col="_rank")
+    sums = entries.join(ranks, by + ["criterion", "value"]).groupBy("_row").agg(F.sum("_rank").alias("_ranks"))
+    return scored.join(sums, "_row").select(*by, *keep, (F.col("_base") + F.col("_ranks")).cast("int").alias("total_rank"))
 
 
 def fund_ranking(records: DataFrame, by: Sequence[str] = ("as_of",)) -> DataFrame:

@@ -17,11 +17,17 @@ from pyspark.sql import functions as F
 
 from portico.session import ensure_checkpoint_dir
 
-DEFAULT_BUCKETS = 64
+MOST_BUCKETS = 1024
 # Bucket boundaries only balance the work; ranks stay exact whatever they are.
 SPLIT_ACCURACY = 1000
 
 
+def default_buckets(df: DataFrame) -> int:
+    """One bucket per shuffle partition, a number set to suit the data; a value is
+    compared with the bounds of all, so there are at most ``MOST_BUCKETS``."""
+    return max(2, min(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), MOST_BUCKETS))
+
+
 def _on(cols: Sequence[str], left: str, right: str) -> Column:
     """Null-safe equality of ``cols`` between two aliased frames."""
     conds = [F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in cols]
@@ -30,12 +36,12 @@ def _on(cols: Sequence[str], left: str, right: str) -> Column:
 
 def dense_rank_table(values: DataFrame, value: str, by: Sequence[str] = (),
                      descending: bool = False, rank_col: str = "rank",
-                     buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                     buckets: int | None = None) -> DataFrame:
     """Dense rank of each distinct non-null ``value`` within its ``by`` group.
 
     Returns one row per distinct (by..., value) with ``rank_col`` (int).
     """
-    by = list(by)
+    by, buckets = list(by), buckets or default_buckets(values)
     vals = (values.select(*by, value).where(F.col(value).isNotNull()).distinct())
     fractions = [i / buckets for i in range(1, buckets)]
     splits = vals.groupBy(*by).agg(
@@ -66,7 +72,7 @@ def dense_rank_table(values: DataFrame, value: str, by: Sequence[str] = (),
 
 
 def with_dense_rank(df: DataFrame, value: str, by: Sequence[str] = (), descending: bool = False,
-                    rank_col: str = "rank", buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                    rank_col: str = "rank", buckets: int | None = None) -> DataFrame:
     """``df`` with the dense rank of ``value`` inside ``by`` added; null values rank null."""
     by = list(by)
     ranks = dense_rank_table(df, value, by, descending, rank_col, buckets)
@@ -82,10 +88,10 @@ def global_dense_rank(df: DataFrame, value: str, descending: bool = False,
 
 
 def cumulative_counts(df: DataFrame, value: str, by: Sequence[str] = (),
-                      buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                      buckets: int | None = None) -> DataFrame:
     """Per distinct non-null value: its row count ``n`` and ``cum``, the number
     of rows at or below it within ``by`` (ascending). Bucketed like the ranks."""
-    by = list(by)
+    by, buckets = list(by), buckets or default_buckets(df)
     counts = (df.where(F.col(value).isNotNull()).groupBy(*by, value)
               .agg(F.count(F.lit(1)).alias("n")))
     fractions = [i / buckets for i in range(1, buckets)]

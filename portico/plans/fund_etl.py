@@ -71,7 +71,7 @@ def run(spark: SparkSession, source: str, target: str, as_of: dt.date | None = N
     out = snapshot_path(target, as_of)
     write_csv(transform(day), out, files=1, header=True, keep_order=True)
     schema = "name string, rating int, total_rank int"
-    return read_csv(spark, out, header=True, schema=schema), out
+    return read_csv(spark, out, header=True, schema=schema, line_breaks=True), out
 
 
 def run_from_config(spark: SparkSession, config_path: str) -> tuple[DataFrame, str]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from portico.functions.text import extract_title
 from portico.operators.profiling import null_profile
 from portico.session import scratch_path
-from portico.sources.files import read_csv, write_csv
+from portico.sources.files import has_line_breaks, read_csv, write_csv
 from portico.tables import read_table
 
 TABLE = "passengers"
@@ -94,7 +94,7 @@ def csv_round_trip(spark: SparkSession, df: DataFrame, path: str, files: int = 4
     malformed lines. Quotes inside values are doubled, as in standard CSV."""
     write_csv(df, path, files=files)
     write_csv(df, path, files=files)
-    return read_csv(spark, path, header=True, infer=True, drop_malformed=True)
+    return read_csv(spark, path, header=True, infer=True, drop_malformed=True, line_breaks=has_line_breaks(df))
 
 
 def passenger_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ SNAPSHOT_COLUMN = "snapshot"
 # text is quoted while a null is not.
 CSV_WRITE = {"escape": '"', "nullValue": "", "emptyValue": '""',
              "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-CSV_READ = {"escape": '"', "nullValue": "\x00", "emptyValue": "", "multiLine": "true",
+CSV_READ = {"escape": '"', "nullValue": "\x00", "emptyValue": "",
             "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
@@ -35,12 +35,19 @@ def write_csv(df: DataFrame, path: str, files: int | None = None, header: bool =
     out.write.mode("overwrite").option("header", str(header).lower()).options(**{**CSV_WRITE, **(options or {})}).csv(path)
 
 
+def has_line_breaks(df: DataFrame) -> bool:
+    """Whether any text of ``df`` holds a line break, so that its CSV must be read with ``line_breaks``."""
+    texts = [F.col(f.name).rlike(r"[\r\n]") for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    return bool(texts) and bool(df.agg(F.max(F.greatest(F.lit(False), *texts))).first()[0])
+
+
 def read_csv(spark: SparkSession, path: str, header: bool = True, infer: bool = True,
              drop_malformed: bool = False, schema: T.StructType | str | None = None,
-             options: dict[str, str] | None = None) -> DataFrame:
+             options: dict[str, str] | None = None, line_breaks: bool = False) -> DataFrame:
     """CSV as ``write_csv`` writes it. Malformed lines are kept with nulls unless
-    ``drop_malformed`` is set."""
-    reader = spark.read.option("header", str(header).lower())
+    ``drop_malformed`` is set. ``line_breaks`` is needed where texts hold them; a file is
+    then read by one task, since it can't be split at any line."""
+    reader = spark.read.option("header", str(header).lower()).option("multiLine", str(line_breaks).lower())
     reader = reader.option("mode", "DROPMALFORMED" if drop_malformed else "PERMISSIVE")
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", str(infer).lower())
     return reader.options(**{**CSV_READ, **(options or {})}).csv(path)
