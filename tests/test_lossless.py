@@ -60,3 +60,6 @@ def test_late_and_repeated_records(spark, tmp_path):
         stream = jobs.broker_files_source(spark, str(tmp_path / "in"), max_files=1)
         jobs.travel_ingest(stream, str(tmp_path / "out"), str(tmp_path / "state")).awaitTermination()
     assert sorted(r.offset for r in jobs.read_travel_output(spark, str(tmp_path / "out")).collect()) == [0, 1, 2]
+    # what is kept is one run of offsets, not a key per record
+    runs = jobs.runs_table(spark, str(tmp_path / "state-runs")).read().collect()
+    assert [(r.first_offset, r.last_offset) for r in runs] == [(0, 2)]
