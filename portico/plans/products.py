@@ -15,6 +15,7 @@ from portico.operators import recommend as rec
 from portico.operators.models import converged_kmeans
 from portico.operators.ranking import global_row_number
 from portico.operators.sampling import hash_split_label
+from portico.operators.taste import taste_vectors
 from portico.operators.top_products import recommend_new
 from portico.session import ensure_checkpoint_dir, scratch_path
 from portico.sources.keyed_table import KeyedTable
@@ -272,6 +273,37 @@ def recommend_products(raw: DataFrame, n: int = 10) -> Recommendations:
     return Recommendations(rows, rmse)
 
 
+def recommend_to_new(raw: DataFrame, vectors: DataFrame, version: str | None = None, n: int = 10) -> DataFrame:
+    """The ``n`` best unrated products of reviewers who came after a model was published.
+
+    ``version`` defaults to the one with the most vectors. Its item factors stay as
+    they are; those that are null or all zero are left out. A reviewer is new if all
+    their ratings are dated from the version's first publication on. Each gets the
+    taste vector that fits their ratings best, whatever others rate.
+    """
+    ensure_checkpoint_dir(raw.sparkSession)
+    if version is None:
+        most = vectors.groupBy("model_version").count().orderBy(F.desc("count"), F.desc("model_version")).first()
+        version = most.model_version if most else ""
+    own = vectors.where(F.col("model_version") == version)
+    published = own.agg(F.min("model_timestamp")).first()[0]
+    usable = own.where("asin is not null and exists(model_factor, x -> x != 0)").dropDuplicates(["asin"])
+    fresh = (raw.where("reviewerID is not null").groupBy(F.col("reviewerID").alias("reviewerId"))
+             .agg(F.min("unixReviewTime").alias("_first")).where(F.col("_first") >= F.lit(published)).select("reviewerId"))
+    ratings = rec.ingest_ratings(raw).join(fresh, "reviewerId", "left_semi").checkpoint()
+    users, items = rec.id_mapping(ratings, "reviewerId", "user").checkpoint(), rec.id_mapping(usable, "asin", "item").checkpoint()
+    known = ratings.join(users, "reviewerId").join(items, "asin").select("user", "item", "rating").checkpoint()
+    factors = usable.join(items, "asin").select("item", F.col("model_factor").alias("features")).checkpoint()
+    best = recommend_new(taste_vectors(known, factors), factors, known.select("user", "item"), n)
+    return best.join(users, "user").join(items, "item").select(
+        "reviewerId", "rank", "asin", F.col("score").cast("double").alias("predicted_rating"))
+
+
+def new_reviewer_recommendations(spark: SparkSession, data_dir: str, version: str | None = None) -> DataFrame:
+    """Ten products for every reviewer who joined after the factor model was published."""
+    return recommend_to_new(read_table(spark, data_dir, "product_ratings"), read_table(spark, data_dir, "product_vectors"), version)
+
+
 def training_rmse(model: ALSModel, ratings: DataFrame, users: DataFrame, items: DataFrame) -> float:
     """Root mean square error of a factor model on the ratings it was fitted on, also logged."""
     rmse = rec.rmse(rec.predict_ratings(model, ratings, users, items)).first()["rmse"]
