@@ -15,7 +15,7 @@ from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, Li
                                        NaiveBayes, OneVsRest, RandomForestClassifier)
 from pyspark.ml.clustering import BisectingKMeans, KMeans
 from pyspark.ml.evaluation import (BinaryClassificationEvaluator, ClusteringEvaluator,
-                                   MulticlassClassificationEvaluator, RegressionEvaluator)
+                                   MulticlassClassificationEvaluator)
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
@@ -111,11 +111,6 @@ def elastic_net(train: DataFrame, label: str, max_iter: int = 10, reg: float = 0
                             labelCol=label, featuresCol="features").fit(train)
 
 
-def regression_metrics(pred: DataFrame, label: str) -> tuple[float, float]:
-    ev = RegressionEvaluator(labelCol=label, predictionCol="prediction")
-    return ev.setMetricName("rmse").evaluate(pred), ev.setMetricName("r2").evaluate(pred)
-
-
 # Comparison operators a rule may use.
 RULE_OPERATORS = {"=": lambda c, v: c == v, "<": lambda c, v: c < v, ">": lambda c, v: c > v,
                   "<=": lambda c, v: c <= v, ">=": lambda c, v: c >= v}
@@ -226,11 +221,6 @@ def accuracy(pred: DataFrame) -> float:
     return MulticlassClassificationEvaluator(metricName="accuracy").evaluate(pred)
 
 
-def majority_share(df: DataFrame, label: str = "label") -> float:
-    counts = df.groupBy(label).count().agg(F.max("count").alias("m"), F.sum("count").alias("n")).first()
-    return float(counts["m"]) / float(counts["n"]) if counts["n"] else 0.0
-
-
 def leaderboard(spark, train: DataFrame, test: DataFrame, names: Sequence[str], folds: int,
                 classes: int, dim: int) -> tuple[DataFrame, dict]:
     """Held-out accuracy (percent) per classifier; binary-only models get status

@@ -21,10 +21,6 @@ def _long(agg_row: DataFrame, entries: list[Column]) -> DataFrame:
     return agg_row.select(F.explode(F.array(*entries)).alias("_e")).select("_e.*")
 
 
-def table_shape(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("rows")).select("rows", F.lit(len(df.columns)).alias("columns"))
-
-
 def describe_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """count, mean, sample stddev, min, max per column (nulls ignored)."""
     aggs = []

@@ -81,12 +81,6 @@ def with_dense_rank(df: DataFrame, value: str, by: Sequence[str] = (), descendin
     return d.join(r, _on(keys, "d", "r"), "left").select("d.*", F.col(f"r.{rank_col}"))
 
 
-def global_dense_rank(df: DataFrame, value: str, descending: bool = False,
-                      rank_col: str = "rank") -> DataFrame:
-    """Dense rank over the whole table (no single-partition window)."""
-    return with_dense_rank(df, value, (), descending, rank_col)
-
-
 def cumulative_counts(df: DataFrame, value: str, by: Sequence[str] = (),
                       buckets: int | None = None) -> DataFrame:
     """Per distinct non-null value: its row count ``n`` and ``cum``, the number

@@ -53,16 +53,6 @@ def read_csv(spark: SparkSession, path: str, header: bool = True, infer: bool =
     return reader.options(**{**CSV_READ, **(options or {})}).csv(path)
 
 
-def read_json_lines(spark: SparkSession, path: str | Sequence[str],
-                    schema: T.StructType | None = None) -> DataFrame:
-    """JSON lines by file, folder or glob; a declared schema avoids an inference scan
-    and matches fields by name whatever their order in the file."""
-    reader = spark.read.option("allowNonNumericNumbers", "true")
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.json(path if isinstance(path, str) else list(path))
-
-
 def write_dated_snapshots(df: DataFrame, root: str, date_col: str = "as_of",
                           fmt: str = "parquet", files_per_day: int | None = None) -> None:
     """One folder per day (``snapshot=dd-MM-yyyy``). Dynamic partition

@@ -7,7 +7,6 @@ import os
 import random
 from datetime import datetime, timedelta
 
-import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
