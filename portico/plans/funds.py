@@ -11,6 +11,7 @@ from portico.operators import funds as ops
 from portico.operators.cleaning import fill_numeric_zero, flatten_structs
 from portico.operators.extraction import RISK_FIELDS
 from portico.operators.messages import json_messages
+from portico.operators.overlap import most_overlapping
 from portico.operators.profiling import correlation_long, negative_value_check
 from portico.operators.ranking import exact_quantiles, with_dense_rank
 from portico.operators.sampling import bernoulli_sample
@@ -468,3 +469,23 @@ c AS (SELECT *, lag((rating, risk, risk_grade, return_grade)) OVER (PARTITION BY
              IS DISTINCT FROM (rating, risk, risk_grade, return_grade) AS changed FROM d)
 SELECT link, as_of AS valid_from, lead(as_of) OVER (PARTITION BY link ORDER BY as_of) AS valid_to,
        rating, risk, risk_grade, return_grade FROM c WHERE changed"""
+
+
+def fund_holdings_overlap(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """Per day and fund, the other funds that hold most of the same securities."""
+    held = read_table(spark, data_dir, FUND_TABLE).select("as_of", "link", F.explode("top_holdings").alias("holding"))
+    funds = held.where("holding IS NOT NULL").groupBy("as_of", "link").agg(F.collect_set("holding").alias("items"))
+    return most_overlapping(funds, "as_of", "link", n).withColumnRenamed("other", "other_link")
+
+
+# Five funds per day and fund whose distinct holdings overlap most.
+FUND_HOLDINGS_OVERLAP_SQL = """
+WITH h AS (SELECT DISTINCT as_of, link, unnest(top_holdings) AS holding FROM fund_records),
+k AS (SELECT * FROM h WHERE holding IS NOT NULL),
+s AS (SELECT as_of, link, count(*) AS size FROM k GROUP BY ALL),
+p AS (SELECT a.as_of, a.link, b.link AS other_link, count(*) AS shared
+      FROM k a JOIN k b ON a.as_of = b.as_of AND a.holding = b.holding AND a.link <> b.link GROUP BY ALL),
+o AS (SELECT p.*, shared / (a.size + b.size - shared) AS overlap FROM p
+      JOIN s a ON a.as_of = p.as_of AND a.link = p.link JOIN s b ON b.as_of = p.as_of AND b.link = p.other_link)
+SELECT as_of, link, CAST(row_number() OVER (PARTITION BY as_of, link ORDER BY overlap DESC, other_link) AS INTEGER) AS rank,
+       other_link, shared, overlap FROM o QUALIFY rank <= 5"""
