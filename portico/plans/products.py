@@ -15,6 +15,7 @@ from portico.operators import recommend as rec
 from portico.operators.models import converged_kmeans
 from portico.operators.ranking import global_row_number
 from portico.operators.sampling import hash_split_label
+from portico.operators.similar import similar_items
 from portico.operators.taste import taste_vectors
 from portico.operators.top_products import recommend_new
 from portico.session import ensure_checkpoint_dir, scratch_path
@@ -209,7 +210,7 @@ def similar_products(spark: SparkSession, data_dir: str, n: int = 10) -> DataFra
     # The item table feeds block sizing, queries, candidates and titles; a
     # reliable checkpoint computes the merge and catalog joins once.
     items = _items(spark, data_dir).checkpoint(eager=True)
-    return rec.similar_items(items, n)
+    return similar_items(items, n)
 
 
 def product_cosine_scores(spark: SparkSession, data_dir: str, asin: str | None = None,

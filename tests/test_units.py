@@ -15,9 +15,9 @@ from portico.functions.vectors import cosine_plus_one
 from portico.operators import extraction as ex
 from portico.operators import funds as fops
 from portico.operators import models as M
-from portico.operators import recommend as rec
 from portico.operators.cleaning import dedupe_by_key_agg, distinct_rows
 from portico.operators.ranking import exact_quantiles, global_row_number, with_dense_rank
+from portico.operators.similar import similar_items
 
 GROWTH = "struct<`1y`:double,`3y`:double,`5y`:double,`7y`:double,`10y`:double>"
 
@@ -113,7 +113,7 @@ def test_similar_items_brute_force(spark):
     rows.append(("A901", "c1", [0.5, 0.5, 0.5, 0.5], "dup"))
     items = spark.createDataFrame(rows, "asin string, main_cat string, model_factor array<float>, title string")
     got = {(r.asin, r.rank, r.similar_asin, round(r.score, 9))
-           for r in rec.similar_items(items, n=5, block=7).collect()}
+           for r in similar_items(items, n=5, per_cell=7).collect()}
     want = set()
     for q in rows:
         if q[2] is None or not any(q[2]):
