@@ -30,7 +30,7 @@ TOKEN = (r"(?:(?<![^\s])|\G)[^\s\p{L}0-9@]*+(?:[0-9](?:[\x20()./-]{0,3}+[0-9])*+
          r"|[^\s0-9@]*+[0-9@]\S*+)")
 CORE = r"(?s)[+(]*[\p{L}0-9@](?:.*[\p{L}0-9@])?"
 LEAST_CHARS = 6  # shorter numbers and tokens tell nobody apart
-ROUNDS = 3
+SETTLED = 1e-3  # change of all scores together at which they count as settled
 TRUST = 0.8  # share of a pattern's instances that are known for it to be trusted
 SUPPORT = 5  # different known instances that a trusted pattern needs
 SPANS = "array<struct<kind:string,start:int,end:int>>"
@@ -106,20 +106,20 @@ def identifier_tokens(text: Column) -> Column:
         lambda state: state["tokens"])).otherwise(F.array().cast(kind))
 
 
-def trusted_contexts(tokens: DataFrame, rounds: int = ROUNDS, trust: float = TRUST,
-                     support: int = SUPPORT) -> DataFrame:
+def trusted_contexts(tokens: DataFrame, trust: float = TRUST, support: int = SUPPORT) -> DataFrame:
     """Contexts that mark personal data, with its kind.
 
     ``tokens`` has ``context``, ``value`` and ``kind`` (null unless a fixed
     pattern found the token). A context's score for a kind is the mean score of
     its different values; an unknown value takes the best mean of its trusted
-    contexts in the next round. All tokens of the corpus take part.
+    contexts in the next round, until scores have settled; the score of a value
+    never falls. All tokens of the corpus take part.
     """
     graph = tokens.groupBy("context", "value").agg(F.max("kind").alias("kind"))
     kinds = graph.where("kind is not null").select("context", "kind").distinct()
     known = graph.where("kind is not null").groupBy("value").agg(F.max("kind").alias("kind")).withColumn("score", F.lit(1.0))
-    trusted = None
-    for _ in range(rounds):
+    before = None
+    while True:
         scored = graph.select("context", "value").join(known, "value", "left")
         sizes = scored.groupBy("context").agg(F.count(F.lit(1)).alias("n"))
         trusted = (scored.where("kind is not null").groupBy("context", "kind")
@@ -127,16 +127,42 @@ def trusted_contexts(tokens: DataFrame, rounds: int = ROUNDS, trust: float = TRU
                    .withColumn("score", F.col("sum") / F.col("n"))
                    .where((F.col("score") >= trust) & (F.col("hits") >= support))
                    .join(kinds, ["context", "kind"], "left_semi").select("context", "kind", "score").checkpoint())
+        total = trusted.agg(F.coalesce(F.sum("score"), F.lit(0.0))).first()[0]
+        if total == 0 or (before is not None and abs(total - before) < SETTLED):
+            return trusted.groupBy("context").agg(F.max_by("kind", F.struct("score", "kind")).alias("kind"))
+        before = total
         found = graph.where("kind is null").select("context", "value").join(trusted, "context")
         learned = found.groupBy("value").agg(F.max_by("kind", F.struct("score", "kind")).alias("kind"),
                                              F.max("score").alias("score"))
         known = (known.unionByName(learned).groupBy("value")
-                 .agg(F.max_by("kind", F.struct("score", "kind")).alias("kind"), F.max("score").alias("score")))
-    return trusted.groupBy("context").agg(F.max_by("kind", F.struct("score", "kind")).alias("kind"))
+                 .agg(F.max_by("kind", F.struct("score", "kind")).alias("kind"), F.max("score").alias("score"))
+                 .checkpoint())
 
 
-def find_personal_data(docs: DataFrame, text: str = "text", rounds: int = ROUNDS, trust: float = TRUST,
-                       support: int = SUPPORT) -> DataFrame:
+def known_tokens(docs: DataFrame, text: str = "text") -> DataFrame:
+    """All identifier tokens with the kind of the fixed pattern that found them, if any."""
+    value = F.coalesce(F.col(text), F.lit(""))
+    base = F.concat(*[pattern_spans(value, kind) for kind in KINDS])
+    marked = docs.where(value.rlike("[0-9@]")).select(text_key(text).alias("_key"), value.alias("_text"), base.alias("_base"))
+    return (marked.select("_key", "_base", F.explode(identifier_tokens(F.col("_text"))).alias("t"))
+            .select("_key", "t.*", F.get(F.filter("_base", lambda s: (s["start"] < F.col("t.end")) & (
+                s["end"] > F.col("t.start"))), F.lit(0))["kind"].alias("kind")).checkpoint())
+
+
+def found_again(docs: DataFrame, text: str = "text", trust: float = TRUST, support: int = SUPPORT) -> DataFrame:
+    """How well contexts do without the fixed patterns: per kind, ``hidden`` and ``found``.
+
+    A quarter of all values, picked by hash, is left out while contexts are learned.
+    Of those that a fixed pattern had found, ``found`` stand in a context of their kind.
+    """
+    tokens = known_tokens(docs, text).withColumn("hidden", F.pmod(F.xxhash64("value"), F.lit(4)) == 0)
+    contexts = trusted_contexts(tokens.where("not hidden"), trust, support).withColumnRenamed("kind", "told")
+    values = (tokens.where("hidden and kind is not null").join(contexts, "context", "left").groupBy("kind", "value")
+              .agg(F.max(F.coalesce(F.col("told") == F.col("kind"), F.lit(False))).alias("found")))
+    return values.groupBy("kind").agg(F.count(F.lit(1)).alias("hidden"), F.count_if("found").alias("found"))
+
+
+def find_personal_data(docs: DataFrame, text: str = "text", trust: float = TRUST, support: int = SUPPORT) -> DataFrame:
     """``docs`` with ``base_spans`` and ``spans``, arrays of (kind, start, end).
 
     Places count code points, the end is exclusive, and spans are sorted by kind
@@ -149,11 +175,8 @@ def find_personal_data(docs: DataFrame, text: str = "text", rounds: int = ROUNDS
     value = F.coalesce(F.col(text), F.lit(""))
     base = F.concat(*[pattern_spans(value, kind) for kind in KINDS])
     rows = docs.select(*kept, text_key(text).alias("_key"), base.alias("base_spans"))
-    marked = docs.where(value.rlike("[0-9@]")).select(text_key(text).alias("_key"), value.alias("_text"), base.alias("_base"))
-    tokens = (marked.select("_key", "_base", F.explode(identifier_tokens(F.col("_text"))).alias("t"))
-              .select("_key", "t.*", F.get(F.filter("_base", lambda s: (s["start"] < F.col("t.end")) & (
-                  s["end"] > F.col("t.start"))), F.lit(0))["kind"].alias("kind")).checkpoint())
-    contexts = trusted_contexts(tokens, rounds, trust, support)
+    tokens = known_tokens(docs, text)
+    contexts = trusted_contexts(tokens, trust, support)
     added = (tokens.where("kind is null").drop("kind").join(contexts, "context").groupBy("_key")
              .agg(F.collect_set(F.struct("kind", "start", "end")).alias("_added")))
     order = {kind: i for i, kind in enumerate(KINDS)}
