@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from portico.operators.funds import PERIODS, rank_flat
+from portico.operators.ranking import dense_rank_table
 
 
 def test_ranks_join_rows_without_broadcast(spark):
@@ -18,3 +19,11 @@ def test_ranks_join_rows_without_broadcast(spark):
     assert len(joins) == 2 and all("SortMergeJoin" in line for line in joins)
     # growth 10 and risk 1, five falling ranks and three rising ones
     assert {r.link: r.total_rank for r in ranked.collect()} == {str(i): 11 + 5 * (6 - i) + 3 * (i + 1) for i in range(6)}
+
+
+def test_many_groups_are_ranked_with_one_small_broadcast(spark):
+    """Only what ranges carry over is broadcast, neither values nor a table of groups."""
+    rows = spark.range(3000).select((F.col("id") % 500).alias("g"), F.floor(F.col("id") / 500).cast("double").alias("v"))
+    ranks = dense_rank_table(rows, "v", ["g"], descending=True, buckets=7)
+    assert ranks._jdf.queryExecution().executedPlan().toString().count("BroadcastExchange") == 1
+    assert {(r.g, r.v): r["rank"] for r in ranks.collect()} == {(g, float(v)): 6 - v for g in range(500) for v in range(6)}
