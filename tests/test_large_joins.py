@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from portico.operators.extraction import RISK_FIELDS
 from portico.operators.funds import PERIODS, rank_flat
 from portico.operators.ranking import dense_rank_table
+from portico.plans.fund_models import rule_augmented_total_rank
 
 
 def test_ranks_join_rows_without_broadcast(spark):
@@ -27,3 +29,20 @@ def test_many_groups_are_ranked_with_one_small_broadcast(spark):
     ranks = dense_rank_table(rows, "v", ["g"], descending=True, buckets=7)
     assert ranks._jdf.queryExecution().executedPlan().toString().count("BroadcastExchange") == 1
     assert {(r.g, r.v): r["rank"] for r in ranks.collect()} == {(g, float(v)): 6 - v for g in range(500) for v in range(6)}
+
+
+def test_recorded_values_join_funds_without_broadcast(spark, tmp_path):
+    """Whether a value was recorded is known per fund and day, as many rows as there are funds."""
+    def numbers(names):
+        return F.struct(*[(F.col("id") % (k + 5)).cast("double").alias(n) for k, n in enumerate(names)])
+
+    spark.range(60).select(
+        F.lit("2026-03-01").cast("date").alias("as_of"), *[F.col("id").cast("string").alias(c) for c in ("name", "link")],
+        F.lit("Low").alias("risk"), (F.col("id") % 5).cast("int").alias("rating"), (F.col("id") % 4).alias("asset_value"),
+        F.when(F.col("id") % 4 != 1, 2.5).alias("expense_ratio"), *[numbers(PERIODS).alias(c) for c in ("fund_growth", "cat_growth")],
+        *[numbers(RISK_FIELDS).alias(c) for c in ("fund_risk", "category_risk")],
+        F.create_map(F.lit("AAA"), F.lit(50.0)).alias("credit_rating")).write.parquet(str(tmp_path / "fund_records.parquet"))
+    predicted = rule_augmented_total_rank(spark, str(tmp_path))
+    joins = [line for line in predicted._jdf.queryExecution().executedPlan().toString().splitlines() if "Join [as_of#" in line and "link#" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+    assert {int(r.link) % 4: r.source for r in predicted.collect()} == {0: "rule", 1: "model", 2: "rule", 3: "rule"}
